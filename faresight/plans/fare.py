@@ -11,6 +11,7 @@ from faresight.operators.evaluation import regression_quality
 from faresight.operators.joins import join_small
 from faresight.operators.rides import cast_measures, feed_rides
 from faresight.operators.scoring import deviation, feature_vector, score
+from faresight.plans import sql_parts as P
 from faresight.session import use_utc, work_dir
 from faresight.sources.tables import FEED, HISTORY, MODELS, read_table
 
@@ -144,3 +145,81 @@ def training_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     history = read_table(spark, tables_dir, HISTORY)
     return M.report_frame(spark, [fit_fare_model(history), fit_trend_model(history)])
+
+
+# --- the same results restated in DuckDB SQL over the tables, for tests ------------
+
+BACKSCORE_FARES_SQL = f"""
+WITH {P.HISTORY_PARSED}, {P.FARE_FIT}
+SELECT trip_id, driver_id, distance_km, fare_amount,
+       intercept + slope * distance_km AS predicted_fare,
+       abs(fare_amount - (intercept + slope * distance_km)) AS deviation
+FROM history_parsed, fare_fit WHERE distance_km IS NOT NULL"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+WITH {P.HISTORY_PARSED}
+SELECT trip_id, distance_km, [distance_km] AS features
+FROM history_parsed WHERE distance_km IS NOT NULL"""
+
+FARE_MODEL_TRAINING_SQL = f"""
+WITH {P.HISTORY_PARSED}, {P.FARE_FIT},
+residuals AS (
+    SELECT fare_amount - (intercept + slope * distance_km) AS r, fare_amount AS y
+    FROM history_parsed, fare_fit
+    WHERE distance_km IS NOT NULL AND fare_amount IS NOT NULL)
+SELECT [(SELECT slope FROM fare_fit)] AS coefficients, (SELECT intercept FROM fare_fit) AS intercept,
+       sqrt(avg(r * r)) AS rmse, 1 - sum(r * r) / (var_pop(y) * count(*)) AS r2,
+       count(*) AS num_rows
+FROM residuals"""
+
+FARE_DEVIATION_SQL = f"""
+WITH {P.HISTORY_PARSED}, {P.newest_model('fare_by_distance', 'model')}
+SELECT trip_id, distance_km, fare_amount,
+       intercept + coefficients[1] * distance_km AS predicted_fare,
+       abs(fare_amount - (intercept + coefficients[1] * distance_km)) AS deviation
+FROM history_parsed, model WHERE distance_km IS NOT NULL"""
+
+LINEAR_FIT_SQL = f"""
+WITH {P.FEED_PARSED}
+SELECT [regr_slope(fare_amount, distance_km)] AS coefficients,
+       regr_intercept(fare_amount, distance_km) AS intercept,
+       regr_count(fare_amount, distance_km) AS num_rows
+FROM feed_parsed"""
+
+BATCH_SCORE_SQL = f"""
+WITH {P.FEED_PARSED}, {P.newest_model('fare_by_distance', 'model')}
+SELECT line_id, trip_id, distance_km, fare_amount,
+       intercept + coefficients[1] * distance_km AS predicted_fare,
+       abs(fare_amount - (intercept + coefficients[1] * distance_km)) AS deviation
+FROM feed_parsed, model WHERE distance_km IS NOT NULL"""
+
+SCORE_ALL_MODEL_VERSIONS_SQL = f"""
+WITH {P.FEED_PARSED}
+SELECT line_id, version, intercept + coefficients[1] * distance_km AS predicted_fare,
+       abs(fare_amount - (intercept + coefficients[1] * distance_km)) AS deviation
+FROM feed_parsed JOIN fare_models ON model_name = 'fare_by_distance'
+WHERE distance_km IS NOT NULL"""
+
+FARE_MODEL_FEED_EVALUATION_SQL = f"""
+WITH {P.HISTORY_PARSED}, {P.FARE_FIT}, {P.FEED_PARSED},
+errors AS (
+    SELECT fare_amount AS y, fare_amount - (intercept + slope * distance_km) AS e
+    FROM feed_parsed, fare_fit
+    WHERE distance_km IS NOT NULL AND fare_amount IS NOT NULL)
+SELECT count(*) AS num_rows, sqrt(avg(e * e)) AS rmse,
+       1 - sum(e * e) / (var_pop(y) * count(*)) AS r2, avg(abs(e)) AS mean_deviation
+FROM errors"""
+
+STREAM_FARE_SCORING_SQL = f"""
+WITH {P.HISTORY_PARSED}, {P.FARE_FIT}, {P.FEED_PARSED}
+SELECT trip_id, driver_id, distance_km, fare_amount,
+       intercept + slope * distance_km AS predicted_fare,
+       abs(fare_amount - (intercept + slope * distance_km)) AS deviation
+FROM feed_parsed, fare_fit WHERE distance_km IS NOT NULL"""
+
+STREAM_FARE_SCORING_STORED_SQL = f"""
+WITH {P.FEED_PARSED}, {P.newest_model('fare_by_distance', 'model')}
+SELECT trip_id, driver_id, distance_km, fare_amount,
+       intercept + coefficients[1] * distance_km AS predicted_fare,
+       abs(fare_amount - (intercept + coefficients[1] * distance_km)) AS deviation
+FROM feed_parsed, model WHERE distance_km IS NOT NULL"""

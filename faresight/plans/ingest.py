@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.operators.models import newest_versions
+from faresight.plans import sql_parts as P
 from faresight.operators.quality import invalid_history, unscorable_lines
 from faresight.operators.rides import cast_measures, decode_feed, feed_rides, with_event_time
 from faresight.session import use_utc, work_dir
@@ -67,3 +68,40 @@ def model_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     newest = newest_versions(read_table(spark, tables_dir, MODELS))
     return newest.select("model_name", "version", "feature_names", "label_name",
                          "coefficients", "intercept")
+
+
+# --- the same results restated in DuckDB SQL over the tables, for tests ------------
+
+CAST_MEASURES_SQL = f"""
+WITH {P.HISTORY_PARSED}
+SELECT trip_id, driver_id, distance_km, fare_amount, timestamp_text AS timestamp
+FROM history_parsed"""
+
+PARSE_EVENT_TIME_SQL = f"""
+WITH {P.HISTORY_PARSED}
+SELECT trip_id, timestamp_text AS timestamp, event_time FROM history_parsed"""
+
+HISTORY_INVALID_ROWS_SQL = f"""
+WITH {P.HISTORY_PARSED}
+SELECT trip_id, driver_id, distance_text AS distance_km, fare_text AS fare_amount,
+       timestamp_text AS timestamp,
+       CASE WHEN distance_km IS NULL THEN 'bad_distance' ELSE 'bad_fare' END AS reason
+FROM history_parsed WHERE distance_km IS NULL OR fare_amount IS NULL"""
+
+FLATTEN_PAYLOAD_SQL = f"""
+WITH {P.FEED_PARSED}
+SELECT line_id, batch_id, trip_id, driver_id, distance_km, fare_amount, timestamp
+FROM feed_parsed"""
+
+UNSCORABLE_FEED_LINES_SQL = f"""
+WITH {P.FEED_PARSED}
+SELECT line_id, batch_id, value,
+       CASE WHEN trip_id IS NULL AND driver_id IS NULL AND distance_km IS NULL
+                 AND fare_amount IS NULL AND timestamp IS NULL
+            THEN 'unreadable' ELSE 'no_distance' END AS reason
+FROM feed_parsed WHERE distance_km IS NULL"""
+
+MODEL_LOAD_SQL = """
+SELECT model_name, version, feature_names, label_name, coefficients, intercept
+FROM fare_models
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY version DESC) = 1"""

@@ -20,6 +20,7 @@ from pyspark.sql.utils import StreamingQueryException
 
 from faresight.operators import models as M
 from faresight.operators.quality import unscorable_lines
+from faresight.plans import sql_parts as P
 from faresight.operators.rides import feed_rides, with_event_time
 from faresight.plans.fare import fit_fare_model
 from faresight.plans.trend import fit_trend_model, score_windows
@@ -282,3 +283,73 @@ def trend_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     model = _fitted_and_stored_trend_model(spark, tables_dir)
     return score_windows(replay.replay_window_means(_timed_feed(spark, tables_dir)), model)
+
+
+# --- the same results restated in DuckDB SQL over the tables, for tests ------------
+
+_COUNTED_SLIDING = f"""
+WITH {P.FEED_PARSED}, {P.FEED_MARKS},
+pairs AS (
+    SELECT f.batch_id, f.fare_amount, c.cutoff,
+           time_bucket(INTERVAL 1 MINUTE, f.event_time) - to_minutes(i) AS window_start
+    FROM feed_timed f JOIN feed_cutoffs c USING (batch_id), range(5) t(i)
+    WHERE f.event_time IS NOT NULL),
+counted AS (
+    SELECT * FROM pairs
+    WHERE cutoff IS NULL OR window_start + INTERVAL 5 MINUTE > cutoff),
+windows AS (
+    SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, avg(fare_amount) AS avg_fare
+    FROM counted GROUP BY window_start
+    HAVING window_start + INTERVAL 5 MINUTE <= (SELECT final_watermark FROM final_mark))"""
+
+STREAM_SLIDING_AVG_FARE_SQL = _COUNTED_SLIDING + """
+SELECT window_start, window_end, avg_fare FROM windows"""
+
+STREAM_TUMBLING_AVG_FARE_SQL = f"""
+WITH {P.FEED_PARSED}, {P.FEED_MARKS},
+assigned AS (
+    SELECT f.fare_amount, c.cutoff, time_bucket(INTERVAL 5 MINUTE, f.event_time) AS window_start
+    FROM feed_timed f JOIN feed_cutoffs c USING (batch_id) WHERE f.event_time IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, avg(fare_amount) AS avg_fare
+FROM assigned
+WHERE cutoff IS NULL OR window_start + INTERVAL 5 MINUTE > cutoff
+GROUP BY window_start
+HAVING window_start + INTERVAL 5 MINUTE <= (SELECT final_watermark FROM final_mark)"""
+
+STREAM_TREND_SCORING_STORED_SQL = _COUNTED_SLIDING + f""",
+{P.newest_model('fare_trend_by_time', 'model')}
+SELECT window_start, window_end, avg_fare,
+       intercept + coefficients[1] * hour(window_start) + coefficients[2] * minute(window_start)
+         AS predicted_next_avg_fare
+FROM windows, model"""
+
+STREAM_TREND_SCORING_SQL = _COUNTED_SLIDING + f""",
+{P.HISTORY_PARSED}, {P.HISTORY_TUMBLING}, {P.TREND_FIT}
+SELECT window_start, window_end, avg_fare,
+       b + wh * hour(window_start) + wm * minute(window_start) AS predicted_next_avg_fare
+FROM windows, trend_fit"""
+
+STREAM_LATE_DATA_SQL = f"""
+WITH {P.FEED_PARSED}, {P.FEED_MARKS}
+SELECT f.line_id, f.batch_id, f.event_time,
+       CAST((SELECT count(*) FROM range(5) t(i)
+             WHERE c.cutoff IS NULL OR time_bucket(INTERVAL 1 MINUTE, f.event_time)
+                   + to_minutes(5 - i) > c.cutoff) AS INTEGER) AS windows_counted
+FROM feed_timed f JOIN feed_cutoffs c USING (batch_id)
+WHERE f.event_time IS NOT NULL"""
+
+STREAM_WATERMARK_PROGRESS_SQL = f"""
+WITH {P.FEED_PARSED}, {P.FEED_MARKS}
+SELECT batch_id, watermark FROM feed_marks"""
+
+STREAM_WINDOW_EMISSION_BATCH_SQL = _COUNTED_SLIDING + """
+SELECT w.window_start, w.window_end,
+       (SELECT min(batch_id) FROM feed_marks m WHERE m.watermark >= w.window_end) AS closing_batch_id
+FROM windows w"""
+
+STREAM_APPEND_SINK_SQL = f"""
+WITH {P.FEED_PARSED}
+SELECT line_id, batch_id, trip_id, driver_id, distance_km, fare_amount, timestamp
+FROM feed_parsed"""
+
+STREAM_LINE_SOURCE_SQL = "SELECT value FROM ride_feed"
