@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -103,20 +104,24 @@ def fit_linear(rows: DataFrame, features: tuple[str, ...], label: str,
 
     MLlib's normal-equation solver needs one distributed pass (a tree aggregate
     of the normal-equation sums); the report costs one more. Both passes read
-    only the feature and label columns.
+    only the feature and label columns, kept for the duration of the fit.
     """
     usable = rows.select(*[F.col(c).cast("double").alias(c) for c in (*features, label)])
-    usable = usable.dropna(subset=[*features, label])
+    # Only the numeric columns are kept while the fit and its report make their
+    # passes, so the input is read and parsed once; released right after.
+    usable = usable.dropna(subset=[*features, label]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pipeline = training_pipeline(features, label).fit(usable)
+        summary = pipeline.stages[-1].summary
+        num_rows = int(summary.numInstances)
+        rmse, r2 = float(summary.rootMeanSquaredError), float(summary.r2)
     except Exception as exc:
         raise ModelError(f"cannot fit {name}: {exc}") from exc
-    regression = pipeline.stages[-1]
-    summary = regression.summary
+    finally:
+        usable.unpersist()
     return FitResult(pipeline=pipeline,
                      model=LinearModel.from_pipeline(pipeline, name=name, label_name=label),
-                     num_rows=int(summary.numInstances),
-                     rmse=float(summary.rootMeanSquaredError), r2=float(summary.r2))
+                     num_rows=num_rows, rmse=rmse, r2=r2)
 
 
 def save_model(pipeline: PipelineModel, path: str) -> None:

@@ -223,3 +223,22 @@ SELECT trip_id, driver_id, distance_km, fare_amount,
        intercept + coefficients[1] * distance_km AS predicted_fare,
        abs(fare_amount - (intercept + coefficients[1] * distance_km)) AS deviation
 FROM feed_parsed, model WHERE distance_km IS NOT NULL"""
+
+STREAM_FARE_SCORING_STRICT_SQL = f"""
+WITH {P.FEED_PARSED}, {P.newest_model('fare_by_distance', 'model')},
+first_bad AS (SELECT min(batch_id) AS b FROM feed_parsed WHERE distance_km IS NULL)
+SELECT trip_id, driver_id, distance_km, fare_amount,
+       intercept + coefficients[1] * distance_km AS predicted_fare,
+       abs(fare_amount - (intercept + coefficients[1] * distance_km)) AS deviation
+FROM feed_parsed, model, first_bad
+WHERE b IS NULL OR batch_id < b"""
+
+REPLAY_HISTORY_FARE_SCORING_SQL = f"""
+WITH {P.HISTORY_PARSED}, {P.FARE_FIT}
+SELECT trip_id,
+       TRY_CAST(NULLIF(regexp_extract(driver_id, '^\\s*([+-]?\\d+)\\s*$', 1), '') AS INTEGER)
+         AS driver_id,
+       distance_km, fare_amount,
+       intercept + slope * distance_km AS predicted_fare,
+       abs(fare_amount - (intercept + slope * distance_km)) AS deviation
+FROM history_parsed, fare_fit WHERE distance_km IS NOT NULL"""

@@ -152,22 +152,36 @@ def stream_fare_scoring_stored(spark: SparkSession, tables_dir: str) -> DataFram
     return _scored_feed_stream(spark, tables_dir, model, "fare-scoring-stored")
 
 
-def stream_fare_scoring_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_fare_scoring_strict(spark: SparkSession, tables_dir: str,
+                               first_chunk: int = 64) -> DataFrame:
     """Strict live scoring: the query fails at the first batch with an unusable distance.
 
-    One feed batch per micro-batch, so every batch before the failing one is
-    committed and nothing of the failing one is. Returns the committed rows.
+    One feed batch per file and per micro-batch, so every batch before the
+    failing one is committed and nothing of the failing one is. The archive is
+    delivered in arrival order in growing chunks of batches (as a live feed
+    would arrive), and the stream resumes from its checkpoint after each chunk
+    until it fails or the feed ends. Returns the committed rows.
     """
     model = M.newest_model(read_table(spark, tables_dir, MODELS), M.FARE_MODEL)
-    lines = read_batch_files(spark, archive_feed(spark, tables_dir, batches_per_file=1),
-                             files_per_trigger=1)
-    stream = live.score_fare_lines(lines, model, handle_invalid="error")
+    feed = read_table(spark, tables_dir, FEED)
+    bounds = feed.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
     base = work_dir(spark, "fare-scoring-strict")
-    try:
-        run_until_done(stream, f"{base}/sink", f"{base}/checkpoint")
-    except StreamingQueryException as exc:
-        log.warning("strict fare scoring stopped: %s", str(exc).splitlines()[0])
-    return read_sink(spark, f"{base}/sink", schema=stream.schema)
+    archive, sink, checkpoint = f"{base}/batches", f"{base}/sink", f"{base}/checkpoint"
+    schema = None
+    start, chunk = bounds["lo"], first_chunk
+    while start is not None and start <= bounds["hi"]:
+        arrived = feed.where((F.col("batch_id") >= start) & (F.col("batch_id") < start + chunk))
+        write_batch_files(arrived, archive, append=start != bounds["lo"], batches_per_file=1)
+        stream = live.score_fare_lines(read_batch_files(spark, archive, files_per_trigger=1),
+                                       model, handle_invalid="error")
+        schema = stream.schema
+        try:
+            run_until_done(stream, sink, checkpoint)
+        except StreamingQueryException as exc:
+            log.warning("strict fare scoring stopped: %s", str(exc).splitlines()[0])
+            break
+        start, chunk = start + chunk, chunk * 2
+    return read_sink(spark, sink, schema=schema)
 
 
 def fare_prediction_app(spark: SparkSession, tables_dir: str, model_path: str | None = None
