@@ -17,7 +17,8 @@ WATERMARK_DELAY = "1 minute"
 _MINUTE_US = 60 * 1_000_000
 
 
-def _seconds(duration: str) -> int:
+def duration_seconds(duration: str) -> int:
+    """Seconds in a duration such as '5 minutes' or '1 minute'."""
     amount, unit = duration.split()
     scale = {"second": 1, "minute": 60, "hour": 3600}[unit.rstrip("s")]
     return int(amount) * scale
@@ -51,7 +52,7 @@ def sliding_mean(rides: DataFrame, time_col: str = "event_time", value: str = "f
     contain them. Rides are read once and never replicated, and the shuffle
     carries one small row per bucket and partition.
     """
-    size_s, slide_s = _seconds(size), _seconds(slide)
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
     steps = size_s // slide_s

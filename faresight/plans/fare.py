@@ -138,6 +138,24 @@ def fare_model_feed_evaluation(spark: SparkSession, tables_dir: str) -> DataFram
     return regression_quality(scored, "fare_amount", "predicted_fare")
 
 
+def driver_deviation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per driver: rides scored, mean and largest deviation from the history fare model.
+
+    Drivers whose rides sit far from the fare line stand out here. The
+    aggregate is combined map-side, so a driver holding a large share of all
+    rides costs one partial row per partition, not one task's worth of rides.
+    """
+    history = read_table(spark, tables_dir, HISTORY)
+    scored = score_history(history, fit_fare_model(history).model)
+    return (scored.where(F.col("deviation").isNotNull())
+            .groupBy("driver_id")
+            .agg(F.count(F.lit(1)).alias("rides"),
+                 F.avg("deviation").alias("mean_deviation"),
+                 F.max("deviation").alias("max_deviation"),
+                 F.avg("fare_amount").alias("mean_fare"),
+                 F.avg("predicted_fare").alias("mean_predicted_fare")))
+
+
 def training_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-sample quality of both models fitted on history, one row per model."""
     from faresight.plans.trend import fit_trend_model
@@ -242,3 +260,14 @@ SELECT trip_id,
        intercept + slope * distance_km AS predicted_fare,
        abs(fare_amount - (intercept + slope * distance_km)) AS deviation
 FROM history_parsed, fare_fit WHERE distance_km IS NOT NULL"""
+
+DRIVER_DEVIATION_SUMMARY_SQL = f"""
+WITH {P.HISTORY_PARSED}, {P.FARE_FIT},
+scored AS (
+    SELECT driver_id, fare_amount, intercept + slope * distance_km AS predicted_fare,
+           abs(fare_amount - (intercept + slope * distance_km)) AS deviation
+    FROM history_parsed, fare_fit WHERE distance_km IS NOT NULL)
+SELECT driver_id, count(*) AS rides, avg(deviation) AS mean_deviation,
+       max(deviation) AS max_deviation, avg(fare_amount) AS mean_fare,
+       avg(predicted_fare) AS mean_predicted_fare
+FROM scored WHERE deviation IS NOT NULL GROUP BY driver_id"""

@@ -43,8 +43,9 @@ REPLAY_FILES_PER_TRIGGER = 24
 # --- applications ---------------------------------------------------------------
 
 def run_fare_app(spark: SparkSession, history: DataFrame, lines: DataFrame, model_path: str,
-                 sink_path: str, checkpoint: str, quarantine_path: str | None = None,
-                 available_now: bool = False, keep: tuple[str, ...] = ()
+                 sink_path: str | None, checkpoint: str, quarantine_path: str | None = None,
+                 available_now: bool = False, keep: tuple[str, ...] = (),
+                 sink_format: str = "parquet"
                  ) -> tuple[list[StreamingQuery], M.FitResult | None]:
     """Train or reuse the fare model, then score every feed line as it arrives.
 
@@ -57,7 +58,7 @@ def run_fare_app(spark: SparkSession, history: DataFrame, lines: DataFrame, mode
         log.info("trained fare model: %s", fitted.report())
     _, model = M.load_model(model_path)
     queries = [start_append(live.score_fare_lines(lines, model, keep=keep), sink_path,
-                            f"{checkpoint}/scored", available_now=available_now)]
+                            f"{checkpoint}/scored", fmt=sink_format, available_now=available_now)]
     if quarantine_path:
         bad = unscorable_lines(lines, keep=tuple(c for c in keep if c in lines.columns))
         queries.append(start_append(bad, quarantine_path, f"{checkpoint}/quarantine",
@@ -66,8 +67,8 @@ def run_fare_app(spark: SparkSession, history: DataFrame, lines: DataFrame, mode
 
 
 def run_trend_app(spark: SparkSession, history: DataFrame, lines: DataFrame, model_path: str,
-                  sink_path: str, checkpoint: str, available_now: bool = False
-                  ) -> tuple[StreamingQuery, M.FitResult | None]:
+                  sink_path: str | None, checkpoint: str, available_now: bool = False,
+                  sink_format: str = "parquet") -> tuple[StreamingQuery, M.FitResult | None]:
     """Train or reuse the trend model, then score each closed sliding window live."""
     use_utc(spark)
     model, fitted = M.train_or_reuse(spark, model_path, lambda: fit_trend_model(history),
@@ -76,7 +77,7 @@ def run_trend_app(spark: SparkSession, history: DataFrame, lines: DataFrame, mod
         log.info("trained trend model: %s", fitted.report())
     _, model = M.load_model(model_path, name=M.TREND_MODEL)
     query = start_append(live.score_trend_lines(lines, model), sink_path, f"{checkpoint}/windows",
-                         available_now=available_now)
+                         fmt=sink_format, available_now=available_now)
     return query, fitted
 
 
@@ -89,7 +90,7 @@ def _await_all(queries: list[StreamingQuery]) -> None:
 
 # --- helpers for jobs over a folder of tables -------------------------------------
 
-def archive_feed(spark: SparkSession, tables_dir: str, text_only: bool = False,
+def _archive_feed(spark: SparkSession, tables_dir: str, text_only: bool = False,
                  batches_per_file: int = REPLAY_BATCHES_PER_FILE) -> str:
     """Write the feed table as replayable files in batch order; return the folder."""
     path = f"{work_dir(spark, 'feed-archive')}/batches"
@@ -120,7 +121,7 @@ def _fitted_and_stored_trend_model(spark: SparkSession, tables_dir: str) -> M.Li
 def _scored_feed_stream(spark: SparkSession, tables_dir: str, model: M.LinearModel,
                         name: str, files_per_trigger: int = REPLAY_FILES_PER_TRIGGER,
                         handle_invalid: str = "skip") -> DataFrame:
-    lines = read_batch_files(spark, archive_feed(spark, tables_dir), files_per_trigger)
+    lines = read_batch_files(spark, _archive_feed(spark, tables_dir), files_per_trigger)
     stream = live.score_fare_lines(lines, model, handle_invalid=handle_invalid)
     return _stream_to_sink(spark, stream, name)
 
@@ -129,14 +130,14 @@ def _scored_feed_stream(spark: SparkSession, tables_dir: str, model: M.LinearMod
 
 def stream_line_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed replayed from text files, one file per batch, as a stream of lines."""
-    path = archive_feed(spark, tables_dir, text_only=True)
+    path = _archive_feed(spark, tables_dir, text_only=True)
     return _stream_to_sink(spark, read_line_files(spark, path, REPLAY_FILES_PER_TRIGGER),
                            "line-source")
 
 
 def stream_append_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decoded feed streamed to a folder in append mode, read back."""
-    lines = read_batch_files(spark, archive_feed(spark, tables_dir), REPLAY_FILES_PER_TRIGGER)
+    lines = read_batch_files(spark, _archive_feed(spark, tables_dir), REPLAY_FILES_PER_TRIGGER)
     return _stream_to_sink(spark, feed_rides(lines, keep=["line_id", "batch_id"]), "append-sink")
 
 
@@ -189,7 +190,7 @@ def fare_prediction_app(spark: SparkSession, tables_dir: str, model_path: str |
     """The whole fare job over the archived feed: train or reuse, then score live."""
     base = work_dir(spark, "fare-app")
     history = read_table(spark, tables_dir, HISTORY)
-    lines = read_batch_files(spark, archive_feed(spark, tables_dir), REPLAY_FILES_PER_TRIGGER)
+    lines = read_batch_files(spark, _archive_feed(spark, tables_dir), REPLAY_FILES_PER_TRIGGER)
     queries, _ = run_fare_app(spark, history, lines, model_path or f"{base}/model",
                               f"{base}/scored", f"{base}/checkpoint",
                               quarantine_path=f"{base}/quarantine", available_now=True)

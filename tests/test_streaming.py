@@ -119,3 +119,29 @@ def test_strict_fare_scoring_fails_on_first_bad_batch_and_keeps_earlier_ones(spa
         run_until_done(stream, f"{scratch}/sink", f"{scratch}/checkpoint")
     rows = read_sink(spark, f"{scratch}/sink", schema=stream.schema).collect()
     assert sorted(r["trip_id"] for r in rows) == ["ok", "tip"]
+
+
+def test_trend_app_trains_once_and_scores_closed_windows(spark, scratch):
+    from faresight.plans.live import run_trend_app
+    from tests.rows import HISTORY_SCHEMA
+
+    # Made-up history whose window means lie on avg = 10 + 2*hour + 0.5*minute.
+    history = spark.createDataFrame(
+        [("a", "1", "1", "11", "2024-01-01 01:00:00"), ("b", "1", "1", "13", "2024-01-01 01:04:59"),
+         ("c", "1", "1", "14.5", "2024-01-01 01:05:00"), ("d", "1", "1", "14", "2024-01-01 02:00:30"),
+         ("e", "1", "1", "19", "2024-01-01 02:12:00")], HISTORY_SCHEMA)
+    write_batch_files(feed_frame(spark, LATE_DATA_BATCHES), f"{scratch}/archive")
+    lines = read_batch_files(spark, f"{scratch}/archive")
+    query, fitted = run_trend_app(spark, history, lines, f"{scratch}/model", f"{scratch}/sink",
+                                  f"{scratch}/checkpoint", available_now=True)
+    query.awaitTermination()
+    assert fitted is not None and fitted.model.intercept == pytest.approx(10.0)
+    rows = read_sink(spark, f"{scratch}/sink").collect()
+    assert _window_means(rows) == LATE_DATA_EXPECTED
+    for r in rows:
+        start = r["window_start"]
+        assert r["predicted_next_avg_fare"] == pytest.approx(10 + 2 * start.hour + 0.5 * start.minute)
+    again, refit = run_trend_app(spark, history, lines, f"{scratch}/model", f"{scratch}/sink2",
+                                 f"{scratch}/checkpoint2", available_now=True)
+    again.awaitTermination()
+    assert refit is None
