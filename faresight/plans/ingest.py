@@ -105,3 +105,9 @@ MODEL_LOAD_SQL = """
 SELECT model_name, version, feature_names, label_name, coefficients, intercept
 FROM fare_models
 QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY version DESC) = 1"""
+
+JSON_DECODE_SQL = f"""
+WITH {P.FEED_PARSED}
+SELECT line_id, struct_pack(trip_id := trip_id, driver_id := driver_id, distance_km := distance_km,
+                            fare_amount := fare_amount, timestamp := timestamp) AS ride
+FROM feed_parsed"""
