@@ -44,7 +44,7 @@ def order_files_by_batch(spark: SparkSession, path: str, file_col: str = FILE_CO
 def write_batch_files(feed: DataFrame, path: str, batch_col: str = "batch_id",
                       order_cols: tuple[str, ...] = ("line_id",), text_only: bool = False,
                       append: bool = False, batches_per_file: int = 1,
-                      write_tasks: int | None = None) -> int:
+                      write_tasks: int | None = None, spread: int = 1) -> int:
     """Write ``feed`` under ``path`` as one file per batch, in batch order.
 
     ``batches_per_file`` > 1 puts that many consecutive batches in one file, for
@@ -52,13 +52,20 @@ def write_batch_files(feed: DataFrame, path: str, batch_col: str = "batch_id",
     ``text_only`` writes just the ``value`` lines as UTF-8 text (one line per
     row, in batch and line order); otherwise all columns go to Parquet.
     ``append`` adds later batches to an existing archive, as they arrive.
+    ``spread`` > 1 writes each group through that many tasks (so that many
+    files share the group's place in the order): a batch holding a large share
+    of the feed is then not written by one task. Use it only for stateless
+    replays, where a batch may be split across micro-batches.
     Returns the number of files in the archive.
     """
     spark = feed.sparkSession
     tasks = write_tasks or spark.sparkContext.defaultParallelism * 4
     number = F.floor(F.col(batch_col) / F.lit(batches_per_file)).cast("long")
+    keys = [F.col(FILE_COLUMN)]
+    if spread > 1:
+        keys.append(F.pmod(F.xxhash64(*feed.columns), F.lit(spread)))
     rows = (feed.withColumn(FILE_COLUMN, number)
-            .repartition(tasks, FILE_COLUMN)
+            .repartition(tasks, *keys)
             .sortWithinPartitions(FILE_COLUMN, batch_col, *order_cols))
     rows = rows.select("value", FILE_COLUMN) if text_only else rows
     writer = rows.write.mode("append" if append else "errorifexists").partitionBy(FILE_COLUMN)

@@ -67,3 +67,22 @@ def test_replay_files_keep_every_line_in_batch_order(spark, scratch):
     run_until_done(read_line_files(spark, f"{scratch}/lines"), f"{scratch}/sink", f"{scratch}/ck")
     got = sorted(r["value"] for r in read_sink(spark, f"{scratch}/sink").collect())
     assert got == sorted(r[3] for r in rows)
+
+
+def test_socket_source_is_a_stream_of_lines_without_connecting(spark):
+    from faresight.sources.feed_files import read_socket_lines
+
+    lines = read_socket_lines(spark, "localhost", 9999)
+    assert lines.isStreaming
+    assert lines.columns == ["value"]
+
+
+def test_spread_archive_keeps_every_line(spark, scratch):
+    rows = [(i, 0 if i % 3 else i // 3, None, f"line {i}") for i in range(60)]
+    feed = spark.createDataFrame(rows, "line_id long, batch_id long, received_at timestamp, value string")
+    files = write_batch_files(feed, f"{scratch}/lines", text_only=True, spread=4)
+    assert files >= 2
+    run_until_done(read_line_files(spark, f"{scratch}/lines", files_per_trigger=3),
+                   f"{scratch}/sink", f"{scratch}/ck")
+    got = sorted(r["value"] for r in read_sink(spark, f"{scratch}/sink").collect())
+    assert got == sorted(r[3] for r in rows)
