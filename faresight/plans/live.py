@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
 from faresight.operators import models as M
 from faresight.operators.quality import unscorable_lines
@@ -45,17 +45,18 @@ REPLAY_FILES_PER_TRIGGER = 24
 def run_fare_app(spark: SparkSession, history: DataFrame, lines: DataFrame, model_path: str,
                  sink_path: str | None, checkpoint: str, quarantine_path: str | None = None,
                  available_now: bool = False, keep: tuple[str, ...] = (),
-                 sink_format: str = "parquet"
+                 sink_format: str = "parquet", report_path: str | None = None
                  ) -> tuple[list[StreamingQuery], M.FitResult | None]:
     """Train or reuse the fare model, then score every feed line as it arrives.
 
     Scored rows are appended once to ``sink_path``; lines without a usable
     distance go to ``quarantine_path`` by a second query over the same source.
+    When it trains, the training report (coefficients, intercept, RMSE, R²) is
+    logged and, with ``report_path``, stored as a one-row table.
     Returns the running queries and the fit (None when a stored model was used).
     """
     model, fitted = M.train_or_reuse(spark, model_path, lambda: fit_fare_model(history))
-    if fitted is not None:
-        log.info("trained fare model: %s", fitted.report())
+    _report(spark, fitted, report_path)
     _, model = M.load_model(model_path)
     queries = [start_append(live.score_fare_lines(lines, model, keep=keep), sink_path,
                             f"{checkpoint}/scored", fmt=sink_format, available_now=available_now)]
@@ -68,19 +69,28 @@ def run_fare_app(spark: SparkSession, history: DataFrame, lines: DataFrame, mode
 
 def run_trend_app(spark: SparkSession, history: DataFrame, lines: DataFrame, model_path: str,
                   sink_path: str | None, checkpoint: str, available_now: bool = False,
-                  sink_format: str = "parquet") -> tuple[StreamingQuery, M.FitResult | None]:
+                  sink_format: str = "parquet", report_path: str | None = None
+                  ) -> tuple[StreamingQuery, M.FitResult | None]:
     """Train or reuse the trend model, then score each closed sliding window live."""
     use_utc(spark)
     model, fitted = M.train_or_reuse(spark, model_path, lambda: fit_trend_model(history),
                                      name=M.TREND_MODEL)
-    if fitted is not None:
-        log.info("trained trend model: %s", fitted.report())
+    _report(spark, fitted, report_path)
     _, model = M.load_model(model_path, name=M.TREND_MODEL)
     query = start_append(live.score_trend_lines(lines, model), sink_path, f"{checkpoint}/windows",
                          fmt=sink_format, available_now=available_now)
     return query, fitted
 
 
+def _report(spark: SparkSession, fitted: M.FitResult | None, path: str | None) -> None:
+    """Log a new fit's training report and store it, when a path is given."""
+    if fitted is None:
+        return
+    log.info("trained %s: %s", fitted.model.name, fitted.report())
+    if path:
+        M.report_frame(spark, [fitted]).write.mode("overwrite").parquet(path)
+
+
 def _await_all(queries: list[StreamingQuery]) -> None:
     for query in queries:
         query.awaitTermination()
@@ -119,11 +129,17 @@ def _fitted_and_stored_trend_model(spark: SparkSession, tables_dir: str) -> M.Li
 
 
 def _scored_feed_stream(spark: SparkSession, tables_dir: str, model: M.LinearModel,
-                        name: str, files_per_trigger: int = REPLAY_FILES_PER_TRIGGER,
-                        handle_invalid: str = "skip") -> DataFrame:
+                        name: str, files_per_trigger: int = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
+    """Score the replayed feed live; lines without a usable distance go to a quarantine."""
     lines = read_batch_files(spark, _archive_feed(spark, tables_dir), files_per_trigger)
-    stream = live.score_fare_lines(lines, model, handle_invalid=handle_invalid)
-    return _stream_to_sink(spark, stream, name)
+    base = work_dir(spark, name)
+    _await_all([
+        start_append(live.score_fare_lines(lines, model), f"{base}/sink",
+                     f"{base}/checkpoint/scored", available_now=True),
+        start_append(unscorable_lines(lines), f"{base}/quarantine",
+                     f"{base}/checkpoint/quarantine", available_now=True),
+    ])
+    return read_sink(spark, f"{base}/sink")
 
 
 # --- stateless streaming jobs ---------------------------------------------------
@@ -193,7 +209,8 @@ def fare_prediction_app(spark: SparkSession, tables_dir: str, model_path: str |
     lines = read_batch_files(spark, _archive_feed(spark, tables_dir), REPLAY_FILES_PER_TRIGGER)
     queries, _ = run_fare_app(spark, history, lines, model_path or f"{base}/model",
                               f"{base}/scored", f"{base}/checkpoint",
-                              quarantine_path=f"{base}/quarantine", available_now=True)
+                              quarantine_path=f"{base}/quarantine", available_now=True,
+                              report_path=f"{base}/report")
     _await_all(queries)
     return read_sink(spark, f"{base}/scored")
 
@@ -268,8 +285,7 @@ def fare_trend_app(spark: SparkSession, tables_dir: str, model_path: str | None
     path = model_path or f"{work_dir(spark, 'trend-app')}/model"
     model, fitted = M.train_or_reuse(spark, path, lambda: fit_trend_model(history),
                                      name=M.TREND_MODEL)
-    if fitted is not None:
-        log.info("trained trend model: %s", fitted.report())
+    _report(spark, fitted, f"{path}-report")
     return score_windows(replay.replay_window_means(_timed_feed(spark, tables_dir)), model)
 
 
