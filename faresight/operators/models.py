@@ -10,6 +10,8 @@ generation on tables and streams, with no vector column in the hot path.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -124,38 +126,71 @@ def fit_linear(rows: DataFrame, features: tuple[str, ...], label: str,
                      num_rows=num_rows, rmse=rmse, r2=r2)
 
 
-def save_model(pipeline: PipelineModel, path: str) -> None:
-    """Store the pipeline at ``path``, replacing whatever is there."""
-    pipeline.write().overwrite().save(path)
+# A model location is a folder of versions; each store adds one and the newest
+# is the one served, so storing never deletes what is already there.
+_VERSION_PREFIX = "version-"
 
 
-def load_model(path: str, name: str = FARE_MODEL) -> tuple[PipelineModel, LinearModel]:
-    pipeline = PipelineModel.load(path)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def stored_versions(spark: SparkSession, location: str) -> list[str]:
+    """Paths of the versions stored at ``location``, oldest first."""
+    hadoop_path, fs = _fs(spark, location)
+    if not fs.exists(hadoop_path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path)
+             if status.isDirectory()]
+    return [f"{location.rstrip('/')}/{n}" for n in sorted(names) if n.startswith(_VERSION_PREFIX)]
+
+
+def save_model(pipeline: PipelineModel, location: str) -> str:
+    """Store ``pipeline`` as the newest version at ``location``; return its path.
+
+    Loading the location from then on serves this model: it replaces what was
+    served before without deleting the older versions' files.
+    """
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{location.rstrip('/')}/{_VERSION_PREFIX}{stamp}"
+    pipeline.write().save(path)
+    return path
+
+
+def load_model(location: str, name: str = FARE_MODEL, spark: SparkSession | None = None
+               ) -> tuple[PipelineModel, LinearModel]:
+    """Load the newest version stored at ``location``."""
+    spark = spark or SparkSession.getActiveSession()
+    versions = stored_versions(spark, location)
+    if not versions:
+        raise ModelError(f"no model is stored at {location}")
+    pipeline = PipelineModel.load(versions[-1])
     return pipeline, LinearModel.from_pipeline(pipeline, name=name)
 
 
-def model_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at ``path``, asked of the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def model_exists(spark: SparkSession, location: str) -> bool:
+    """Whether anything is stored at ``location``, asked of the cluster's file system."""
+    hadoop_path, fs = _fs(spark, location)
     return bool(fs.exists(hadoop_path))
 
 
-def train_or_reuse(spark: SparkSession, path: str, train, name: str = FARE_MODEL
+def train_or_reuse(spark: SparkSession, location: str, train, name: str = FARE_MODEL
                    ) -> tuple[LinearModel, FitResult | None]:
-    """Load the model stored at ``path``; fit and store one only if none is there.
+    """Load the model stored at ``location``; fit and store one only if none is there.
 
     ``train`` is a no-argument callable returning a ``FitResult``. A location
-    that exists but cannot be loaded is an error, never a reason to overwrite.
+    that exists but holds no loadable model is an error, never a reason to
+    store over it.
     """
-    if model_exists(spark, path):
+    if model_exists(spark, location):
         try:
-            return load_model(path, name)[1], None
+            return load_model(location, name, spark)[1], None
         except Exception as exc:
-            raise ModelError(f"a model is stored at {path} but cannot be loaded: {exc}") from exc
+            raise ModelError(f"{location} exists but holds no loadable model: {exc}") from exc
     result = train()
-    save_model(result.pipeline, path)
+    save_model(result.pipeline, location)
     return result.model, result
 
 

@@ -65,11 +65,11 @@ def fare_model_training(spark: SparkSession, tables_dir: str, model_path: str |
 
 def model_save_load(spark: SparkSession, tables_dir: str, model_path: str | None = None
                     ) -> DataFrame:
-    """Fit, store (replacing what is there), load back; describe the loaded model."""
+    """Fit, store (as the newest version at the location), load back; describe it."""
     history = read_table(spark, tables_dir, HISTORY)
     path = model_path or f"{work_dir(spark, 'fare-model')}/model"
     M.save_model(fit_fare_model(history).pipeline, path)
-    _, loaded = M.load_model(path)
+    _, loaded = M.load_model(path, spark=spark)
     return model_frame(spark, loaded, {
         "feature_names": (list(loaded.feature_names), T.ArrayType(T.StringType()))})
 

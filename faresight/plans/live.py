@@ -57,7 +57,8 @@ def run_fare_app(spark: SparkSession, history: DataFrame, lines: DataFrame, mode
     """
     model, fitted = M.train_or_reuse(spark, model_path, lambda: fit_fare_model(history))
     _report(spark, fitted, report_path)
-    _, model = M.load_model(model_path)
+    if fitted is not None:
+        model = M.load_model(model_path, spark=spark)[1]  # serve what was stored
     queries = [start_append(live.score_fare_lines(lines, model, keep=keep), sink_path,
                             f"{checkpoint}/scored", fmt=sink_format, available_now=available_now)]
     if quarantine_path:
@@ -76,19 +77,20 @@ def run_trend_app(spark: SparkSession, history: DataFrame, lines: DataFrame, mod
     model, fitted = M.train_or_reuse(spark, model_path, lambda: fit_trend_model(history),
                                      name=M.TREND_MODEL)
     _report(spark, fitted, report_path)
-    _, model = M.load_model(model_path, name=M.TREND_MODEL)
+    if fitted is not None:
+        model = M.load_model(model_path, name=M.TREND_MODEL, spark=spark)[1]
     query = start_append(live.score_trend_lines(lines, model), sink_path, f"{checkpoint}/windows",
                          fmt=sink_format, available_now=available_now)
     return query, fitted
 
 
 def _report(spark: SparkSession, fitted: M.FitResult | None, path: str | None) -> None:
-    """Log a new fit's training report and store it, when a path is given."""
+    """Log a new fit's training report and add it to a report table, when a path is given."""
     if fitted is None:
         return
     log.info("trained %s: %s", fitted.model.name, fitted.report())
     if path:
-        M.report_frame(spark, [fitted]).write.mode("overwrite").parquet(path)
+        M.report_frame(spark, [fitted]).write.mode("append").parquet(path)
 
 
 def _await_all(queries: list[StreamingQuery]) -> None:
@@ -119,13 +121,13 @@ def _fitted_and_stored_fare_model(spark: SparkSession, tables_dir: str) -> M.Lin
     """Fit on history, store, and load back from storage (serving never reuses memory)."""
     path = f"{work_dir(spark, 'fare-model')}/model"
     M.save_model(fit_fare_model(read_table(spark, tables_dir, HISTORY)).pipeline, path)
-    return M.load_model(path)[1]
+    return M.load_model(path, spark=spark)[1]
 
 
 def _fitted_and_stored_trend_model(spark: SparkSession, tables_dir: str) -> M.LinearModel:
     path = f"{work_dir(spark, 'trend-model')}/model"
     M.save_model(fit_trend_model(read_table(spark, tables_dir, HISTORY)).pipeline, path)
-    return M.load_model(path, name=M.TREND_MODEL)[1]
+    return M.load_model(path, name=M.TREND_MODEL, spark=spark)[1]
 
 
 def _scored_feed_stream(spark: SparkSession, tables_dir: str, model: M.LinearModel,

@@ -79,7 +79,7 @@ def test_trend_fit_on_one_window_predicts_its_mean(spark):
     assert scored[0]["predicted_next_avg_fare"] == pytest.approx(12.0)
 
 
-def test_save_then_load_predicts_the_same_and_overwrites(spark, scratch):
+def test_save_then_load_predicts_the_same_and_newest_is_served(spark, scratch):
     history = _history(spark, SMALL)
     first = fit_fare_model(history)
     path = f"{scratch}/model"
@@ -93,6 +93,7 @@ def test_save_then_load_predicts_the_same_and_overwrites(spark, scratch):
     second = fit_fare_model(_history(spark, SMALL[:3]))
     M.save_model(second.pipeline, path)
     assert M.load_model(path)[1] == second.model
+    assert len(M.stored_versions(spark, path)) == 2
 
 
 def test_train_or_reuse_trains_once_then_reuses(spark, scratch):
