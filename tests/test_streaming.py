@@ -145,3 +145,20 @@ def test_trend_app_trains_once_and_scores_closed_windows(spark, scratch):
                                  f"{scratch}/checkpoint2", available_now=True)
     again.awaitTermination()
     assert refit is None
+
+
+def test_replayed_watermarks_equal_the_engine_progress(spark, scratch):
+    feed = feed_frame(spark, LATE_DATA_BATCHES)
+    write_batch_files(feed, f"{scratch}/archive")
+    stream = live.windowed_fares(read_batch_files(spark, f"{scratch}/archive", files_per_trigger=1))
+    from faresight.streaming.sinks import start_append
+
+    query = start_append(stream, f"{scratch}/sink", f"{scratch}/checkpoint", available_now=True)
+    query.awaitTermination()
+    # Progress of batch n reports the watermark in force while it ran: W(n).
+    engine = {p["batchId"]: p["eventTime"].get("watermark") for p in query.recentProgress}
+    rides = with_event_time(feed_rides(feed, keep=["line_id", "batch_id"]))
+    replayed = {r["batch_id"]: r["watermark"] for r in replay.replay_watermarks(rides).collect()}
+    for batch in range(1, len(LATE_DATA_BATCHES)):
+        shown = engine[batch].replace("T", " ").rstrip("Z").split(".")[0]
+        assert shown == replayed[batch - 1].strftime("%Y-%m-%d %H:%M:%S")
