@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faresight.operators.models import newest_versions
 from faresight.plans import sql_parts as P

@@ -2,9 +2,6 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from faresight.functions.parsing import decode_ride, parse_decimal, parse_event_time, parse_integer
 
 
