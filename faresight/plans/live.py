@@ -62,7 +62,8 @@ def run_fare_app(spark: SparkSession, history: DataFrame, lines: DataFrame, mode
     queries = [start_append(live.score_fare_lines(lines, model, keep=keep), sink_path,
                             f"{checkpoint}/scored", fmt=sink_format, available_now=available_now)]
     if quarantine_path:
-        bad = unscorable_lines(lines, keep=tuple(c for c in keep if c in lines.columns))
+        ids = tuple(c for c in ("line_id", "batch_id", *keep) if c in lines.columns)
+        bad = unscorable_lines(lines, keep=tuple(dict.fromkeys(ids)))
         queries.append(start_append(bad, quarantine_path, f"{checkpoint}/quarantine",
                                     available_now=available_now))
     return queries, fitted
@@ -138,7 +139,7 @@ def _scored_feed_stream(spark: SparkSession, tables_dir: str, model: M.LinearMod
     _await_all([
         start_append(live.score_fare_lines(lines, model), f"{base}/sink",
                      f"{base}/checkpoint/scored", available_now=True),
-        start_append(unscorable_lines(lines), f"{base}/quarantine",
+        start_append(unscorable_lines(lines, keep=("line_id", "batch_id")), f"{base}/quarantine",
                      f"{base}/checkpoint/quarantine", available_now=True),
     ])
     return read_sink(spark, f"{base}/sink")
