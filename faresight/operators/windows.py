@@ -14,9 +14,6 @@ WINDOW = "5 minutes"
 SLIDE = "1 minute"
 WATERMARK_DELAY = "1 minute"
 
-_MINUTE_US = 60 * 1_000_000
-
-
 def duration_seconds(duration: str) -> int:
     """Seconds in a duration such as '5 minutes' or '1 minute'."""
     amount, unit = duration.split()
@@ -25,10 +22,12 @@ def duration_seconds(duration: str) -> int:
 
 
 def hour_of_day(c: Column | str) -> Column:
+    """Hour (0-23) of a timestamp in the session zone: the trend model's first feature."""
     return F.hour(c)
 
 
 def minute_of_hour(c: Column | str) -> Column:
+    """Minute (0-59) of a timestamp in the session zone: the trend model's second feature."""
     return F.minute(c)
 
 

@@ -126,6 +126,7 @@ def _fitted_and_stored_fare_model(spark: SparkSession, tables_dir: str) -> M.Lin
 
 
 def _fitted_and_stored_trend_model(spark: SparkSession, tables_dir: str) -> M.LinearModel:
+    """Fit the trend model on history, store it, and load it back from storage."""
     path = f"{work_dir(spark, 'trend-model')}/model"
     M.save_model(fit_trend_model(read_table(spark, tables_dir, HISTORY)).pipeline, path)
     return M.load_model(path, name=M.TREND_MODEL, spark=spark)[1]
