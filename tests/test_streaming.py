@@ -162,3 +162,26 @@ def test_replayed_watermarks_equal_the_engine_progress(spark, scratch):
     for batch in range(1, len(LATE_DATA_BATCHES)):
         shown = engine[batch].replace("T", " ").rstrip("Z").split(".")[0]
         assert shown == replayed[batch - 1].strftime("%Y-%m-%d %H:%M:%S")
+
+
+def test_a_restart_closes_windows_one_batch_earlier(spark, scratch):
+    # Stopping after batch 1 runs a closing no-data batch under W(2); in an
+    # uninterrupted run the window ending 00:05 stays open one batch longer and
+    # still takes the 00:04:10 ride of batch 2.
+    batches = [[ride_line("a", at("00:00:30"), 10.0)],
+               [ride_line("b", at("00:06:00"), 20.0)],
+               [ride_line("c", at("00:04:10"), 30.0)],
+               [ride_line("d", at("00:20:00"), 40.0)]]
+    feed = feed_frame(spark, batches)
+    write_batch_files(feed, f"{scratch}/whole")
+    whole = _window_means(_run_windows(spark, f"{scratch}/whole", f"{scratch}/a"))
+    archive = f"{scratch}/parts"
+    write_batch_files(feed.where(F.col("batch_id") <= 1), archive)
+    _run_windows(spark, archive, f"{scratch}/b")
+    write_batch_files(feed.where(F.col("batch_id") > 1), archive, append=True)
+    restarted = _window_means(_run_windows(spark, archive, f"{scratch}/b"))
+    rides = with_event_time(feed_rides(feed, keep=["line_id", "batch_id"]))
+    assert whole == _window_means(replay.replay_window_means(rides).collect())
+    assert whole[5] == pytest.approx(20.0)
+    assert restarted[5] == pytest.approx(10.0)
+    assert {k: v for k, v in whole.items() if k != 5} == {k: v for k, v in restarted.items() if k != 5}
