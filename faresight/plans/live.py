@@ -45,12 +45,15 @@ REPLAY_FILES_PER_TRIGGER = 24
 def run_fare_app(spark: SparkSession, history: DataFrame, lines: DataFrame, model_path: str,
                  sink_path: str | None, checkpoint: str, quarantine_path: str | None = None,
                  available_now: bool = False, keep: tuple[str, ...] = (),
-                 sink_format: str = "parquet", report_path: str | None = None
+                 sink_format: str = "parquet", report_path: str | None = None,
+                 handle_invalid: str = "error"
                  ) -> tuple[list[StreamingQuery], M.FitResult | None]:
     """Train or reuse the fare model, then score every feed line as it arrives.
 
-    Scored rows are appended once to ``sink_path``; lines without a usable
-    distance go to ``quarantine_path`` by a second query over the same source.
+    Scored rows are appended once to ``sink_path``. A line without a usable
+    distance fails the query (``handle_invalid="error"``, the default), or with
+    ``"skip"`` is left out of the scores; with ``quarantine_path`` such lines are
+    also written there by a second query over the same source.
     When it trains, the training report (coefficients, intercept, RMSE, R²) is
     logged and, with ``report_path``, stored as a one-row table.
     Returns the running queries and the fit (None when a stored model was used).
@@ -59,7 +62,8 @@ def run_fare_app(spark: SparkSession, history: DataFrame, lines: DataFrame, mode
     _report(spark, fitted, report_path)
     if fitted is not None:
         model = M.load_model(model_path, spark=spark)[1]  # serve what was stored
-    queries = [start_append(live.score_fare_lines(lines, model, keep=keep), sink_path,
+    scored = live.score_fare_lines(lines, model, handle_invalid=handle_invalid, keep=keep)
+    queries = [start_append(scored, sink_path,
                             f"{checkpoint}/scored", fmt=sink_format, available_now=available_now)]
     if quarantine_path:
         ids = tuple(c for c in ("line_id", "batch_id", *keep) if c in lines.columns)
@@ -138,7 +142,7 @@ def _scored_feed_stream(spark: SparkSession, tables_dir: str, model: M.LinearMod
     lines = read_batch_files(spark, _archive_feed(spark, tables_dir), files_per_trigger)
     base = work_dir(spark, name)
     _await_all([
-        start_append(live.score_fare_lines(lines, model), f"{base}/sink",
+        start_append(live.score_fare_lines(lines, model, handle_invalid="skip"), f"{base}/sink",
                      f"{base}/checkpoint/scored", available_now=True),
         start_append(unscorable_lines(lines, keep=("line_id", "batch_id")), f"{base}/quarantine",
                      f"{base}/checkpoint/quarantine", available_now=True),
@@ -214,7 +218,7 @@ def fare_prediction_app(spark: SparkSession, tables_dir: str, model_path: str |
     queries, _ = run_fare_app(spark, history, lines, model_path or f"{base}/model",
                               f"{base}/scored", f"{base}/checkpoint",
                               quarantine_path=f"{base}/quarantine", available_now=True,
-                              report_path=f"{base}/report")
+                              report_path=f"{base}/report", handle_invalid="skip")
     _await_all(queries)
     return read_sink(spark, f"{base}/scored")
 
@@ -231,12 +235,12 @@ def fare_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_batch_files(feed.where(F.col("batch_id") <= cut), archive,
                       batches_per_file=REPLAY_BATCHES_PER_FILE)
     run_until_done(live.score_fare_lines(read_batch_files(spark, archive, REPLAY_FILES_PER_TRIGGER),
-                                         model), *stream_args)
+                                         model, handle_invalid="skip"), *stream_args)
     # The rest arrives; a new query over the same checkpoint resumes after the cut.
     write_batch_files(feed.where(F.col("batch_id") > cut), archive, append=True,
                       batches_per_file=REPLAY_BATCHES_PER_FILE)
     run_until_done(live.score_fare_lines(read_batch_files(spark, archive, REPLAY_FILES_PER_TRIGGER),
-                                         model), *stream_args)
+                                         model, handle_invalid="skip"), *stream_args)
     return read_sink(spark, f"{base}/sink")
 
 
@@ -247,7 +251,8 @@ def replay_history_fare_scoring(spark: SparkSession, tables_dir: str) -> DataFra
     model = fit_fare_model(history).model
     path = f"{work_dir(spark, 'history-replay')}/lines"
     write_json_lines(history_to_json_lines(history), path)
-    stream = live.score_fare_lines(read_line_files(spark, path, REPLAY_FILES_PER_TRIGGER), model)
+    stream = live.score_fare_lines(read_line_files(spark, path, REPLAY_FILES_PER_TRIGGER), model,
+                                   handle_invalid="skip")
     return _stream_to_sink(spark, stream, "history-replay-scoring")
 
 

@@ -18,12 +18,14 @@ from faresight.operators.windows import SLIDE, WATERMARK_DELAY, WINDOW, with_tim
 SCORED_COLUMNS = ("trip_id", "driver_id", "distance_km", "fare_amount", "predicted_fare", "deviation")
 
 
-def score_fare_lines(lines: DataFrame, model: LinearModel, handle_invalid: str = "skip",
+def score_fare_lines(lines: DataFrame, model: LinearModel, handle_invalid: str = "error",
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each line and score its ride: predicted fare and deviation.
 
-    Stateless: one row out per ride in, with no shuffle. Lines without a usable
-    distance are skipped (``skip``) or fail the micro-batch (``error``).
+    Stateless: one row out per ride in, with no shuffle. By default a line
+    without a usable distance fails its micro-batch (``error``: nothing of that
+    batch is committed); ``skip`` sets such lines aside instead (see
+    ``faresight.operators.quality.unscorable_lines`` for the quarantine).
     """
     rides = feed_rides(lines, keep=keep)
     scored = score(rides, model, handle_invalid=handle_invalid)

@@ -100,7 +100,8 @@ MODEL = LinearModel(("distance_km",), (2.0,), 1.0)
 
 def test_fare_scoring_stream_sets_aside_lines_without_distance(spark, scratch):
     write_batch_files(feed_frame(spark, [DIRTY]), f"{scratch}/archive")
-    stream = live.score_fare_lines(read_batch_files(spark, f"{scratch}/archive"), MODEL)
+    stream = live.score_fare_lines(read_batch_files(spark, f"{scratch}/archive"), MODEL,
+                                   handle_invalid="skip")
     run_until_done(stream, f"{scratch}/sink", f"{scratch}/checkpoint")
     rows = {r["trip_id"]: r for r in read_sink(spark, f"{scratch}/sink").collect()}
     assert sorted(rows) == ["baddriver", "nofare", "ok", "soon", "tip"]
