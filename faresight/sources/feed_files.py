@@ -22,6 +22,10 @@ FILE_COLUMN = "replay_file"
 # Modification times given to replay files: a fixed base plus one second per batch.
 _BASE_MTIME_MS = 1_600_000_000_000
 
+# Archive files keep their place however far apart their batches are: the file
+# source otherwise skips files older than a week before the newest one.
+_MAX_FILE_AGE = "36500d"
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -83,12 +87,14 @@ def read_batch_files(spark: SparkSession, path: str, files_per_trigger: int = 1)
     batch per micro-batch.
     """
     return (spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxFileAge", _MAX_FILE_AGE)
             .schema(FEED_FILE_SCHEMA).parquet(path).select(*FEED_FILE_SCHEMA_COLUMNS))
 
 
 def read_line_files(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream a folder of text files as raw lines: one row per line, ``value`` only."""
     return (spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxFileAge", _MAX_FILE_AGE)
             .format("text").load(path).select(F.col("value")))
 
 
