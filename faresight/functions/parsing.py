@@ -75,6 +75,15 @@ def _empty_ride() -> Column:
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RIDE_SCHEMA.fields])
 
 
+def ride_fields(c: Column | str) -> Column:
+    """A raw feed line parsed against the ride schema, for field access.
+
+    NULL for a line that is not a JSON object, so every field read from it is
+    NULL; use ``decode_ride`` where the record itself must never be NULL.
+    """
+    return F.from_json(_col(c), RIDE_SCHEMA)
+
+
 def decode_ride(c: Column | str) -> Column:
     """A raw feed line decoded against the ride schema, permissively.
 
@@ -83,5 +92,4 @@ def decode_ride(c: Column | str) -> Column:
     ignored. A line that is not a JSON object gives a struct of NULLs, never a
     NULL struct.
     """
-    parsed = F.from_json(_col(c), RIDE_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.coalesce(parsed, _empty_ride())
+    return F.coalesce(ride_fields(c), _empty_ride())

@@ -40,7 +40,12 @@ def flatten_rides(decoded: DataFrame, ride: str = "ride", keep: Iterable[str] =
 
 
 def feed_rides(lines: DataFrame, value: str = "value", keep: Iterable[str] = ()) -> DataFrame:
-    """Raw feed lines -> flat ride columns (trip_id, driver_id, distance_km, ...)."""
+    """Raw feed lines -> flat ride columns (trip_id, driver_id, distance_km, ...).
+
+    Each line is parsed once into the whole ride record and the fields are read
+    from it (reading fields straight off ``from_json`` would let the optimizer
+    split it into one narrower parse per field).
+    """
     keep = list(keep)
     return flatten_rides(decode_feed(lines, value, keep=keep), keep=keep)
 
