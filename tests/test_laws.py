@@ -40,3 +40,19 @@ def test_save_load_round_trip_keeps_the_fit(spark, scratch):
     assert loaded["coefficients"] == trained["coefficients"]
     assert loaded["intercept"] == trained["intercept"]
     assert loaded["feature_names"] == ["distance_km"]
+
+
+def test_every_timed_ride_lies_in_exactly_five_sliding_windows(spark):
+    from faresight.plans import trend
+
+    tables = data_dir("odd")
+    assigned = trend.ride_sliding_windows(spark, tables)
+    timed = ingest.parse_event_time_job(spark, tables).where(F.col("event_time").isNotNull())
+    assert assigned.count() == 5 * timed.count()
+    per_ride = assigned.groupBy("trip_id", "event_time").count()
+    copies = timed.groupBy("trip_id", "event_time").count().withColumnRenamed("count", "copies")
+    joined = per_ride.join(copies, ["trip_id", "event_time"])
+    assert joined.where(F.col("count") != 5 * F.col("copies")).count() == 0
+    inside = assigned.where((F.col("window_start") <= F.col("event_time"))
+                            & (F.col("event_time") < F.col("window_end")))
+    assert inside.count() == assigned.count()
