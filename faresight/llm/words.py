@@ -8,7 +8,7 @@ bytes inside a character.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -139,3 +139,34 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inverse = np.empty(len(hashes), np.int64)
     inverse[order] = np.cumsum(new) - 1
     return ordered[new], order[new], inverse
+
+
+class WordCache:
+    """Values of words, worked out once for each different word that a worker meets.
+
+    compute takes the UTF-8 bytes of new words and returns an array with a row for each. Beyond
+    `most` words the cache starts anew, so its memory is bounded.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], np.ndarray], most: int = 1_000_000) -> None:
+        self.compute, self.most = compute, most
+        self.known: np.ndarray = np.zeros(0, np.uint64)
+        self.values: np.ndarray | None = None
+
+    def distinct_values(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """A row of values for each different word, and for every word the number of its row."""
+        hashes, where, inverse = distinct(words.hash)
+        if self.values is None or len(self.known) + len(hashes) > self.most:
+            self.known, self.values = np.zeros(0, np.uint64), self.compute([])
+        at = np.searchsorted(self.known, hashes)
+        old = np.zeros(len(hashes), bool)
+        if len(self.known):
+            old = self.known[np.minimum(at, len(self.known) - 1)] == hashes
+        if not old.all():
+            data = words.data.tobytes()
+            places = where[~old]
+            new = self.compute([data[a:b] for a, b in zip(words.start[places].tolist(), words.end[places].tolist(), strict=True)])
+            self.known = np.insert(self.known, at[~old], hashes[~old])
+            self.values = np.insert(self.values, at[~old], new, axis=0)
+            at = np.searchsorted(self.known, hashes)
+        return self.values[at], inverse
