@@ -19,7 +19,7 @@ from faresight.llm.tables import saved, texts_of
 from faresight.llm.tokenizer_files import tokenizer_path
 from faresight.llm.words import WordCache, distinct, pieces, split_words
 
-SAMPLE = 5_000
+SAMPLE = 1_000
 """Labelled texts per language that the piece probabilities are fitted on, at most."""
 
 
@@ -58,7 +58,7 @@ def learn_languages(labelled: DataFrame, vocabulary: str | None = None, sample:
     share = F.create_map(*(x for name in names for x in (F.lit(name), F.lit(min(1.0, sample / counts[name])))))
     number = F.create_map(*(x for k, name in enumerate(names) for x in (F.lit(name), F.lit(k))))
     chosen = labelled.where(rank < share[F.col("lang")]).select("text", number[F.col("lang")].alias("group"))
-    return names, found, fit_pieces(saved(word_counts(chosen), "language-words"), found, len(names))
+    return names, found, fit_pieces(saved(word_counts(chosen), "language-words"), found, len(names))[0]
 
 
 def predict_languages(docs: DataFrame, model: tuple[list[str], list[bytes], np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -119,10 +119,11 @@ def in_runs(words: list[bytes], most: int = PIECE_BYTES // 8) -> Iterator[slice]
         yield slice(begin, len(words))
 
 
-def fit_pieces(words: DataFrame, vocabulary: list[bytes], groups: int = 1, rounds: int = 3) -> np.ndarray:
+def fit_pieces(words: DataFrame, vocabulary: list[bytes], groups: int = 1, rounds: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """Log probability of every piece, a column for each group, fitted by expectation-maximisation.
 
     words: word (binary), group (int from 0), times (long). The driver gets one sum per piece and group.
+    Also returns how many pieces each group's words are expected to have.
     """
     p = np.array([1 / 4.0 ** len(piece) for piece in vocabulary])
     log_p = np.log(np.repeat((p / p.sum())[:, None], groups, 1))
@@ -145,7 +146,10 @@ def fit_pieces(words: DataFrame, vocabulary: list[bytes], groups: int = 1, round
             yield pa.RecordBatch.from_arrays([pa.array(g.astype(np.int32)), pa.array(k.astype(np.int32)), pa.array(total[g, k])], ["group", "piece", "times"])
 
         sums = words.mapInArrow(count, "group int, piece int, times double").groupBy("group", "piece").agg(F.sum("times").alias("times")).toPandas()
-        times = np.full((len(vocabulary), groups), 0.01)
-        times[sums["piece"], sums["group"]] += sums["times"]
-        log_p = np.log(times / times.sum(0))
-    return log_p
+        times = np.zeros((len(vocabulary), groups))
+        times[sums["piece"], sums["group"]] = sums["times"]
+        # a hundredth is shared by all groups, so that what one has never seen counts alike for each
+        common = times.sum(1) + 0.01
+        total = np.maximum(times.sum(0), 1)
+        log_p = np.log(0.99 * times / total + 0.01 * (common / common.sum())[:, None])
+    return log_p, times.sum(0)
