@@ -36,7 +36,7 @@ PERCENT = 80
 FREQUENT = 1_000_000
 """Most frequent n-grams whose counts are sent to all tasks, to be looked at last (16 bytes each)."""
 
-NEAR = 16
+NEAR = 4
 """In the first pass, a row looks back over this many rows of a column."""
 
 
@@ -231,21 +231,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     An empty table gives an empty result; other columns are ignored.
     """
     docs = texts_of(docs, id_col, text_col).withColumn("id", F.col("id").cast("long"))
-    signed = saved(signatures(docs, n, percent, frequent_ngrams(docs, n)), "signatures")
+    signed = signatures(docs, n, percent, frequent_ngrams(docs, n)).withColumn("row", F.monotonically_increasing_id())
+    signed = saved(signed, "signatures")
     key = ["n", "hash1", "hash2"]
     known = signed.where("n > 0 and id is not null")
-    classes = saved(known.groupBy(*key).agg(F.min("id").alias("first")), "classes")
+    classes = saved(known.groupBy(*key).agg(F.min(F.struct("id", "row")).alias("first")).select(*key, "first.id", "first.row"), "classes")
 
-    rows = known.join(classes.select(F.col("first").alias("id"), *key), ["id", *key], "left_semi").dropDuplicates(["id", *key])
-    cells = rows.select("id", "n", F.posexplode("columns").alias("place", "gram"))
+    rows = join_small(known.select("row", "id", "n", "columns"), classes.select("row"), "row", materialize=False)
+    cells = rows.select("id", F.col("n").cast("int"), F.posexplode("columns").alias("place", "gram"))
     shared = F.count(F.lit(1)).over(Window.partitionBy("gram"))
-    columns = saved(cells.withColumn("rows", shared).where("rows > 1").select("gram", "n", F.col("place").cast("long"), "id"), "columns")
+    columns = saved(cells.withColumn("rows", shared).where("rows > 1").select("gram", F.col("n").cast("long"), F.col("place").cast("long"), "id"), "columns")
 
     links = saved(_links(_column_pairs(columns.withColumns({"component": F.col("id"), "main": F.lit(0).cast("long")}), percent, NEAR), docs, n, percent), "near-links")
     linked = saved(components(links), "components")
     later = saved(_links(_column_pairs(_unsettled(columns, linked), percent, None), docs, n, percent), "far-links")
     # a document whose rows have different texts belongs to several classes
-    own = known.select("id", *key).distinct().join(classes, key).where("id != first").select(F.col("id").alias("x"), F.col("first").alias("y"))
+    own = known.select("id", *key).distinct().join(classes.select(*key, F.col("id").alias("first")), key).where("id != first").select(F.col("id").alias("x"), F.col("first").alias("y"))
     every = components(linked.select("x", F.col("component").alias("y")).unionByName(later).unionByName(own))
     return signed.select("id", "n").join(every.withColumnRenamed("x", "id"), "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
