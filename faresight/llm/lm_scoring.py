@@ -24,7 +24,8 @@ from faresight.llm.tables import saved, texts_of
 from faresight.llm.tokenizer_files import tokenizer_path
 from faresight.llm.words import distinct, pieces, split_words
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
+"""Bytes of text in a block, about; bounds what a task holds of it."""
 
 
 def index_blocks(texts: DataFrame) -> DataFrame:
@@ -35,6 +36,11 @@ def index_blocks(texts: DataFrame) -> DataFrame:
             for piece in pieces(batch, "text", BLOCK_BYTES):
                 words = split_words(piece.column("text"))
                 _, where, inverse = distinct(words.hash)
+                # frequent words get small numbers, which take less room in the table
+                order = np.argsort(-np.bincount(inverse, minlength=len(where)), kind="stable")
+                place = np.empty(len(order), np.int64)
+                place[order] = np.arange(len(order))
+                where, inverse = where[order], place[inverse]
                 data = words.data.tobytes()
                 found = [data[a:b] for a, b in zip(words.start[where].tolist(), words.end[where].tolist(), strict=True)]
                 learnt = np.repeat(~piece.column("held").to_numpy(zero_copy_only=False), words.counts)

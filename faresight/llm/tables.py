@@ -15,7 +15,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     executors that may be lost.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
