@@ -29,7 +29,7 @@ BLOCK_BYTES = 6 << 20
 
 
 def index_blocks(texts: DataFrame) -> DataFrame:
-    """Blocks of texts (id, text, held): ids, held, first and word (numbers of their words), words and times (in texts not held out)."""
+    """Blocks of texts (id, text, held): ids, held, first and word (numbers of their words, compressed), words and times (in texts not held out)."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,11 +47,11 @@ def index_blocks(texts: DataFrame) -> DataFrame:
                 times = np.bincount(inverse[learnt], minlength=len(where))
                 one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 yield pa.RecordBatch.from_arrays(
-                    [one(piece.column("id")), one(piece.column("held")), one(pa.array(words.first.astype(np.int32))), one(pa.array(inverse.astype(np.int32))), one(pa.array(found, pa.binary())), one(pa.array(times))],
+                    [one(piece.column("id")), one(piece.column("held")), one(pa.array(words.first.astype(np.int32))), pa.array([pa.compress(inverse.astype(np.int32).tobytes(), "zstd", asbytes=True)], pa.binary()), one(pa.array(found, pa.binary())), one(pa.array(times))],
                     ["ids", "held", "first", "word", "words", "times"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    blocks = texts.mapInArrow(index, f"ids array<{kind}>, held array<boolean>, first array<int>, word array<int>, words array<binary>, times array<long>")
+    blocks = texts.mapInArrow(index, f"ids array<{kind}>, held array<boolean>, first array<int>, word binary, words array<binary>, times array<long>")
     return saved(blocks.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
 
 
@@ -93,8 +93,9 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         base = lambda c: np.log10((c + 0.5) / (tokens + 0.5 * (different + 1)))
         for batch in batches:
             for k in range(len(batch)):
-                ids, held, first, word, answers = (batch.column(c)[k].values for c in ("ids", "held", "first", "word", "answers"))
-                first, word = first.to_numpy(), word.to_numpy()
+                ids, held, first, answers = (batch.column(c)[k].values for c in ("ids", "held", "first", "answers"))
+                first = first.to_numpy()
+                word = np.frombuffer(pa.decompress(batch.column("word")[k].as_py(), 4 * int(first[-1]), "zstd", asbytes=True), np.int32)
                 times, value = np.zeros((2, 0 if answers is None else len(answers)))
                 if answers is not None:
                     number = answers.field("number").to_numpy()

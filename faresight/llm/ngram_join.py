@@ -9,6 +9,9 @@ only where it can matter:
   they share at least m = ceil(t (a + b) / (1 + t)), so their first common n-gram stands at a
   place of at most a - m and b - m. Each row keeps just the columns up to the largest such
   place, and a pair whose sizes and places break a bound is dropped.
+* Each row has a short sketch of its set, the parities of its n-grams by hash. Two sketches never
+  differ in more bits than the sets do in n-grams, so pairs whose sketches differ in more than a
+  link allows are dropped too.
 * What remains is completed to the full overlap count from both whole sets.
 
 Pairs already known to be connected through others need no count. So a first pass links each
@@ -104,8 +107,28 @@ def frequent_ngrams(docs: DataFrame, n: int = N, most: int = FREQUENT) -> tuple[
     return grams[order], times[order]
 
 
+def parity_sketches(grams: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """For every set, as many bits as it has n-grams, rounded up to a power of two of at least 64: how many hash to each bit, odd or even."""
+    size = np.diff(first)
+    bits = 64 << np.ceil(np.log2(np.maximum(size, 64) / 64)).astype(np.int64)
+    begin = np.concatenate([[0], np.cumsum(bits)])
+    place = np.repeat(begin[:-1], size) + (mix(grams) & np.repeat(bits - 1, size).astype(np.uint64)).astype(np.int64)
+    data = np.packbits(np.bincount(place, minlength=begin[-1]) & 1, bitorder="little").tobytes()
+    return [data[a // 8 : b // 8] for a, b in zip(begin[:-1].tolist(), begin[1:].tolist(), strict=True)]
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ; the longer one is folded to the length of the other first."""
+    if len(a) < len(b):
+        a, b = b, a
+    folded = int.from_bytes(b, "little")
+    for k in range(0, len(a), len(b)):
+        folded ^= int.from_bytes(a[k : k + len(b)], "little")
+    return folded.bit_count()
+
+
 def signatures(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """For every document the size of its set, a 128-bit hash of it, and its first columns in the common order."""
+    """For every document the size of its set, a 128-bit hash of it, its sketch, and its first columns in the common order."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,10 +148,10 @@ def signatures(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams ^ np.uint64(seed)))]) for seed in (0x5851F42D4C957F2D, 0x14057B7EF767814F)]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("id"), pa.array(size), *(pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums),
-                     _lists(grams[order][keep].view(np.int64), np.searchsorted(text[keep], np.arange(len(size) + 1)))],
-                    ["id", "n", "hash1", "hash2", "columns"])
+                     pa.array(parity_sketches(grams, first), pa.binary()), _lists(grams[order][keep].view(np.int64), np.searchsorted(text[keep], np.arange(len(size) + 1)))],
+                    ["id", "n", "hash1", "hash2", "sketch", "columns"])
 
-    return docs.mapInArrow(sign, "id long, n long, hash1 long, hash2 long, columns array<long>")
+    return docs.mapInArrow(sign, "id long, n long, hash1 long, hash2 long, sketch binary, columns array<long>")
 
 
 def _column_pairs(columns: DataFrame, percent: int, near: int | None) -> DataFrame:
@@ -202,6 +225,20 @@ def _unsettled(columns: DataFrame, linked: DataFrame) -> DataFrame:
     return placed.join(largest, "gram").withColumn("main", (F.col("component") == F.col("top.component")).cast("long"))
 
 
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches allow a link. sketches: id, n, sketch."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column("n1").to_numpy() + batch.column("n2").to_numpy()
+            most = total - 2 * -(-percent * total // (100 + percent))
+            bits = [differing_bits(a, b) for a, b in zip(batch.column("s1").to_pylist(), batch.column("s2").to_pylist(), strict=True)]
+            yield batch.select(["x", "y"]).filter(pa.array(np.array(bits, np.int64) <= most))
+
+    both = pairs.join(sketches.toDF("x", "n1", "s1"), "x").join(sketches.toDF("y", "n2", "s2"), "y")
+    return both.mapInArrow(compare, "x long, y long").distinct()
+
+
 def _links(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the pairs (x, y) whose whole sets overlap enough."""
 
@@ -242,9 +279,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = F.count(F.lit(1)).over(Window.partitionBy("gram"))
     columns = saved(cells.withColumn("rows", shared).where("rows > 1").select("gram", F.col("n").cast("long"), F.col("place").cast("long"), "id"), "columns")
 
-    links = saved(_links(_column_pairs(columns.withColumns({"component": F.col("id"), "main": F.lit(0).cast("long")}), percent, NEAR), docs, n, percent), "near-links")
+    sketches = join_small(known.select("row", "id", "n", "sketch"), classes.select("row"), "row", materialize=False).drop("row")
+    links = saved(_links(_possible(_column_pairs(columns.withColumns({"component": F.col("id"), "main": F.lit(0).cast("long")}), percent, NEAR), sketches, percent), docs, n, percent), "near-links")
     linked = saved(components(links), "components")
-    later = saved(_links(_column_pairs(_unsettled(columns, linked), percent, None), docs, n, percent), "far-links")
+    later = saved(_links(_possible(_column_pairs(_unsettled(columns, linked), percent, None), sketches, percent), docs, n, percent), "far-links")
     # a document whose rows have different texts belongs to several classes
     own = known.select("id", *key).distinct().join(classes.select(*key, F.col("id").alias("first")), key).where("id != first").select(F.col("id").alias("x"), F.col("first").alias("y"))
     every = components(linked.select("x", F.col("component").alias("y")).unionByName(later).unionByName(own))

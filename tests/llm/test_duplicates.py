@@ -3,9 +3,11 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+
 from faresight.llm.graph import components
 from faresight.llm.line_dedup import line_digests
-from faresight.llm.ngram_join import near_duplicates
+from faresight.llm.ngram_join import differing_bits, near_duplicates, parity_sketches
 from tests.llm.texts import ODD, documents, empty, lower_ascii, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,3 +79,12 @@ def test_lines_found_in_ten_documents_go(spark):
     found = {r["doc_id"]: (r["n_lines"], r["n_dropped"], r["kept_sha256"]) for r in line_digests(documents(spark, texts)).collect()}
     assert found == expected
     assert line_digests(empty(spark)).count() == 0
+
+
+def test_sketches_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(9)
+    for size in (0, 3, 63, 64, 65, 500, 1100):
+        a = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        b = np.union1d(a[size // 8 :], rng.integers(0, 1 << 63, size // 3).astype(np.uint64))
+        one, other = parity_sketches(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]))
+        assert differing_bits(one, other) <= len(np.setxor1d(a, b)) and differing_bits(one, one) == 0
