@@ -49,14 +49,14 @@ def _col(c: Column | str) -> Column:
 def parse_decimal(c: Column | str) -> Column:
     """Text read as a finite double, else NULL (negative values stay)."""
     text = F.regexp_extract(_col(c), DECIMAL_PATTERN, 1)
-    value = F.when(text != "", text.try_cast("double"))
+    value = text.try_cast("double")
     return F.when(F.abs(value) < F.lit(_INF), value)
 
 
 def parse_integer(c: Column | str) -> Column:
     """Text read as a 32-bit integer, else NULL."""
     text = F.regexp_extract(_col(c), INTEGER_PATTERN, 1)
-    return F.when(text != "", text.try_cast("int"))
+    return text.try_cast("int")
 
 
 def parse_event_time(c: Column | str) -> Column:
@@ -75,13 +75,28 @@ def _empty_ride() -> Column:
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RIDE_SCHEMA.fields])
 
 
+# Text fields are first read as they stand, to tell text from numbers and objects.
+_RAW_RIDE = ", ".join(f"{f.name} {'variant' if f.dataType.typeName() == 'string' else f.dataType.simpleString()}"
+                      for f in RIDE_SCHEMA.fields)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _of_its_type(value: Column, kind: str) -> Column:
+    if kind == "string":
+        return F.when(F.to_json(value).startswith('"'), F.try_variant_get(value, "$", "string"))
+    if kind == "double":
+        return F.when(F.abs(value) < F.lit(_INF), value)
+    return value
+
+
 def ride_fields(c: Column | str) -> Column:
     """A raw feed line parsed against the ride schema, for field access.
 
-    NULL for a line that is not a JSON object, so every field read from it is
-    NULL; use ``decode_ride`` where the record itself must never be NULL.
+    Every field of a line that is not a JSON object is NULL.
     """
-    return F.from_json(_col(c), RIDE_SCHEMA)
+    line = F.when(F.rtrim(_col(c)).endswith("}"), _col(c))
+    return F.element_at(F.transform(F.array(F.from_json(line, _RAW_RIDE, _STRICT_JSON)), lambda ride: F.struct(
+        *[_of_its_type(ride[f.name], f.dataType.typeName()).alias(f.name) for f in RIDE_SCHEMA.fields])), 1)
 
 
 def decode_ride(c: Column | str) -> Column:

@@ -19,7 +19,10 @@ MEASURE_COLUMNS = ("distance_km", "fare_amount")
 
 def cast_measures(history: DataFrame, columns: Iterable[str] = MEASURE_COLUMNS) -> DataFrame:
     """Replace the text distance and fare columns by doubles (unreadable -> NULL)."""
-    return history.withColumns({c: parse_decimal(c) for c in columns})
+    parsed = F.struct(*[parse_decimal(c).alias(c) for c in columns])
+    others = [c for c in history.columns if c not in set(columns)]
+    # inline keeps later filters and projections from parsing the text again
+    return history.select(*others, F.inline(F.array(parsed))).select(history.columns)
 
 
 def with_event_time(rides: DataFrame, source: str = "timestamp",
@@ -42,12 +45,10 @@ def flatten_rides(decoded: DataFrame, ride: str = "ride", keep: Iterable[str] =
 def feed_rides(lines: DataFrame, value: str = "value", keep: Iterable[str] = ()) -> DataFrame:
     """Raw feed lines -> flat ride columns (trip_id, driver_id, distance_km, ...).
 
-    Each line is parsed once into the whole ride record and the fields are read
-    from it (reading fields straight off ``from_json`` would let the optimizer
-    split it into one narrower parse per field).
+    Each line is parsed once: later filters and projections read the columns
+    that ``inline`` gives and never the line itself.
     """
-    keep = list(keep)
-    return flatten_rides(decode_feed(lines, value, keep=keep), keep=keep)
+    return lines.select(*keep, F.inline(F.array(decode_ride(value))))
 
 
 def history_rides(history: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from faresight.operators.models import LinearModel
 
+# How the failure of a strict feature check begins.
+MISSING_FEATURE = "a row has no usable value for the feature(s)"
+
 
 def deviation(actual: Column | str, predicted: Column | str) -> Column:
     """|actual - predicted|; NULL when the actual value is NULL. No threshold."""
@@ -36,7 +39,7 @@ def score(rows: DataFrame, model: LinearModel, prediction: str = "predicted_fare
     elif handle_invalid == "error":
         missing = ", ".join(model.feature_names)
         predicted = F.when(~usable_features(model), F.raise_error(
-            F.lit(f"a row has no usable value for the feature(s) {missing}"))).otherwise(predicted)
+            F.lit(f"{MISSING_FEATURE} {missing}"))).otherwise(predicted)
     else:
         raise ValueError("handle_invalid must be 'skip' or 'error'")
     out = rows.withColumn(prediction, predicted)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from faresight.operators import models as M
 from faresight.operators.quality import unscorable_lines
 from faresight.operators.rides import feed_rides, with_event_time
+from faresight.operators.scoring import MISSING_FEATURE
 from faresight.plans import sql_parts as P
 from faresight.plans.fare import fit_fare_model
 from faresight.plans.trend import fit_trend_model, score_windows
@@ -203,6 +204,8 @@ def stream_fare_scoring_strict(spark: SparkSession, tables_dir: str,
         try:
             run_until_done(stream, sink, checkpoint)
         except StreamingQueryException as exc:
+            if MISSING_FEATURE not in str(exc):
+                raise
             log.warning("strict fare scoring stopped: %s", str(exc).splitlines()[0])
             break
         start, chunk = start + chunk, chunk * 2

@@ -45,3 +45,14 @@ def test_decode_ride_is_permissive_field_by_field(spark):
     for row in rows[3:]:
         assert tuple(row) == (None, None, None, None, None)
     assert df.select(decode_ride("value").isNull().alias("n")).where("n").count() == 0
+
+
+def test_decode_ride_takes_only_values_of_the_right_json_type(spark):
+    # Made-up feed lines with mistyped values or broken JSON.
+    good = ', "driver_id": 7, "fare_amount": 9.5}'
+    lines = ['{"distance_km": "NaN"' + good, '{"distance_km": "Infinity"' + good, '{"distance_km": 1e999' + good,
+             '{"trip_id": 5' + good, '{"trip_id": {"a": "b"}' + good]
+    broken = ["{'driver_id': 7}", '{"driver_id": 7} and more']
+    df = spark.createDataFrame([(k, v) for k, v in enumerate(lines + broken)], "k int, value string")
+    rows = df.select("k", decode_ride("value").alias("r")).orderBy("k").select("r.*").collect()
+    assert [tuple(r) for r in rows] == [(None, 7, None, 9.5, None)] * 5 + [(None,) * 5] * 2

@@ -186,3 +186,16 @@ def test_a_restart_closes_windows_one_batch_earlier(spark, scratch):
     assert whole[5] == pytest.approx(20.0)
     assert restarted[5] == pytest.approx(10.0)
     assert {k: v for k, v in whole.items() if k != 5} == {k: v for k, v in restarted.items() if k != 5}
+
+
+def test_strict_fare_scoring_raises_other_failures(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from faresight.plans import live as plans
+    from tests.conftest import data_dir
+
+    scored = live.score_fare_lines
+    broken = F.when(F.lit(True), F.raise_error(F.lit("disk lost"))).otherwise(F.lit(0.0))
+    monkeypatch.setattr(plans.live, "score_fare_lines", lambda *a, **k: scored(*a, **k | {"handle_invalid": "skip"}).withColumn("deviation", broken))
+    with pytest.raises(StreamingQueryException, match="disk lost"):
+        plans.stream_fare_scoring_strict(spark, data_dir("sf0.001"))
