@@ -58,7 +58,8 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     repeated = ordered.withColumn("places", F.expr("""
         sort_array(transform(filter(transform(ordered, (w, k) -> struct(w.i as i,
             coalesce(w.h = get(ordered, k - 1).h, false) or coalesce(w.h = get(ordered, k + 1).h, false) as again)), w -> w.again), w -> w.i))"""))
-    return repeated.select("row", F.struct(
+    # explode keeps later filters from being moved below, where they would measure each text again and again
+    return repeated.select("row", F.explode(F.array(F.struct(
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.char_length("text") - _chars_without("text", r"[#*$%&|<>]+")).alias("n_symbols"),
@@ -66,7 +67,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.expr("aggregate(places, struct(0L as total, -3 as last), (a, p) -> struct(a.total + least(3, p - a.last) as total, p as last), a -> a.total)").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.char_length("text") - _chars_without("text", "[A-Z]+")).alias("n_capitals"),
-    ).alias("measured"))
+    ))).alias("measured"))
 
 
 def rule_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
