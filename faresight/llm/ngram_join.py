@@ -15,8 +15,9 @@ only where it can matter:
 * What remains is completed to the full overlap count from both whole sets.
 
 Pairs already known to be connected through others need no count. So a first pass links each
-row with a few close ones per column, and a second takes every pair still in different
-components. Nothing is capped: a group of thousands of near copies costs few pairs, and no
+row with a few others per column, and a second takes every pair still in different components.
+The first pass favours the rows in which a column stands earliest. They have the fewest rare
+n-grams, so among changed copies of one text they are the closest to it, and to all the others. Nothing is capped: a group of thousands of near copies costs few pairs, and no
 link between components is lost. The order only affects speed; any order gives the result.
 """
 
@@ -39,8 +40,8 @@ PERCENT = 80
 FREQUENT = 1_000_000
 """Most frequent n-grams whose counts are sent to all tasks, to be looked at last (16 bytes each)."""
 
-NEAR = 4
-"""In the first pass, a row looks back over this many rows of a column."""
+NEAR = 2
+"""In the first pass, a row is paired with this many rows before it in a column, and with as many at the column's head."""
 
 
 def ngram_sets(texts: pa.Array, n: int = N) -> tuple[np.ndarray, np.ndarray]:
@@ -157,8 +158,8 @@ def signatures(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray
 def _column_pairs(columns: DataFrame, percent: int, near: int | None) -> DataFrame:
     """Pairs of rows (x, y) that meet in a column within the bounds and in different components.
 
-    columns: gram, n, place, id, component, main. near: how many earlier rows of its column each
-    row is paired with. None: every row outside the column's largest component (main is 0) is
+    columns: gram, n, place, id, component, main. near: each row is paired with this many rows just
+    before it in its column and with as many at the column's head. None: every row outside the column's largest component (main is 0) is
     paired with all rows; pairs within that component need no look. Columns arrive sorted, so a
     task holds a few rows, or those outside the largest component, and never a whole column.
     """
@@ -175,9 +176,11 @@ def _column_pairs(columns: DataFrame, percent: int, near: int | None) -> DataFra
 
         total = len(gram)
         if near:
-            for back in range(1, min(near, total - 1) + 1):
-                y = np.arange(max(back, held), total)
-                yield valid(y - back, y)
+            head = np.searchsorted(gram, gram)
+            for k in range(near):
+                y = np.arange(max(k + 1, held), total)
+                yield valid(y - k - 1, y)
+                yield valid(np.minimum(head[y] + k, y), y)
             return
         end = np.searchsorted(gram, gram, "right")
         for x in np.flatnonzero(main == 0):
@@ -209,10 +212,11 @@ def _column_pairs(columns: DataFrame, percent: int, near: int | None) -> DataFra
                         yield pa.RecordBatch.from_arrays([pa.array(k) for k in found[0]], ["x", "y"])
                         found, waiting = [], 0
             last = rows[:, rows[0] == rows[0, -1]]
-            before = last[:, -near:] if near else last[:, last[5] == 0]
+            at = np.arange(last.shape[1])
+            before = last[:, (at < near) | (at >= len(at) - near)] if near else last[:, last[5] == 0]
         yield pa.RecordBatch.from_arrays([pa.array(k) for k in unique(found)], ["x", "y"])
 
-    ordered = columns.select("gram", "n", "place", "id", "component", "main").repartition("gram").sortWithinPartitions("gram", "main", "n", "id")
+    ordered = columns.select("gram", "n", "place", "id", "component", "main").repartition("gram").sortWithinPartitions("gram", "main", "place", "n", "id")
     return ordered.mapInArrow(run, "x long, y long").distinct()
 
 
