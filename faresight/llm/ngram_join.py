@@ -11,7 +11,8 @@ only where it can matter:
   place, and a pair whose sizes and places break a bound is dropped.
 * Each row has a short sketch of its set, the parities of its n-grams by hash. Two sketches never
   differ in more bits than the sets do in n-grams, so pairs whose sketches differ in more than a
-  link allows are dropped too.
+  link allows are dropped too. The second pass below has the first bits at hand in the columns, so
+  that unlinked variants of one text do not become rows.
 * What remains is completed to the full overlap count from both whole sets.
 
 Pairs already known to be connected through others need no count. So a first pass links each
@@ -44,6 +45,10 @@ NEAR = 2
 """In the first pass, a row is paired with this many rows before it in a column, and with as many at the column's head."""
 
 
+PARITIES = ["parity0", "parity1", "parity2", "parity3"]
+"""A sketch of 256 bits for each set, as four numbers."""
+
+
 def ngram_sets(texts: pa.Array, n: int = N) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-gram hashes of all texts, by text and then by hash, and where each text's begin.
 
@@ -118,6 +123,13 @@ def parity_sketches(grams: np.ndarray, first: np.ndarray) -> list[bytes]:
     return [data[a // 8 : b // 8] for a, b in zip(begin[:-1].tolist(), begin[1:].tolist(), strict=True)]
 
 
+def short_sketches(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sketches of 256 bits for every set, as rows of four numbers."""
+    sets = len(first) - 1
+    place = np.repeat(np.arange(sets) * 256, np.diff(first)) + (mix(grams) & np.uint64(255)).astype(np.int64)
+    return np.packbits(np.bincount(place, minlength=sets * 256) & 1, bitorder="little").view(np.int64).reshape(sets, 4)
+
+
 def differing_bits(a: bytes, b: bytes) -> int:
     """Bits in which two sketches differ; the longer one is folded to the length of the other first."""
     if len(a) < len(b):
@@ -149,28 +161,30 @@ def signatures(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams ^ np.uint64(seed)))]) for seed in (0x5851F42D4C957F2D, 0x14057B7EF767814F)]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("id"), pa.array(size), *(pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums),
-                     pa.array(parity_sketches(grams, first), pa.binary()), _lists(grams[order][keep].view(np.int64), np.searchsorted(text[keep], np.arange(len(size) + 1)))],
-                    ["id", "n", "hash1", "hash2", "sketch", "columns"])
+                     pa.array(parity_sketches(grams, first), pa.binary()), *map(pa.array, short_sketches(grams, first).T.copy()), _lists(grams[order][keep].view(np.int64), np.searchsorted(text[keep], np.arange(len(size) + 1)))],
+                    ["id", "n", "hash1", "hash2", "sketch", *PARITIES, "columns"])
 
-    return docs.mapInArrow(sign, "id long, n long, hash1 long, hash2 long, sketch binary, columns array<long>")
+    return docs.mapInArrow(sign, "id long, n long, hash1 long, hash2 long, sketch binary, " + "".join(f"{p} long, " for p in PARITIES) + "columns array<long>")
 
 
 def _column_pairs(columns: DataFrame, percent: int, near: int | None) -> DataFrame:
     """Pairs of rows (x, y) that meet in a column within the bounds and in different components.
 
-    columns: gram, n, place, id, component, main. near: each row is paired with this many rows just
+    columns: gram, n, place, id, component, main and the parities (all 0 if unknown). near: each row is paired with this many rows just
     before it in its column and with as many at the column's head. None: every row outside the column's largest component (main is 0) is
     paired with all rows; pairs within that component need no look. Columns arrive sorted, so a
     task holds a few rows, or those outside the largest component, and never a whole column.
     """
 
     def pairs_of(rows: np.ndarray, held: int) -> Iterator[np.ndarray]:
-        gram, size, place, row, component, main = rows
+        gram, size, place, row, component, main, *parities = rows
 
         def valid(x: np.ndarray, y: np.ndarray) -> np.ndarray:
             least = -(-percent * (size[x] + size[y]) // (100 + percent))
             good = (gram[x] == gram[y]) & (component[x] != component[y])
             good &= (place[x] <= size[x] - least) & (place[y] <= size[y] - least)
+            x, y, least = x[good], y[good], least[good]
+            good = sum(np.bitwise_count((p[x] ^ p[y]).view(np.uint64)).astype(np.int64) for p in parities) <= size[x] + size[y] - 2 * least
             x, y = row[x][good], row[y][good]
             return np.stack([np.minimum(x, y), np.maximum(x, y)])
 
@@ -195,7 +209,7 @@ def _column_pairs(columns: DataFrame, percent: int, near: int | None) -> DataFra
         return every[:, new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = np.zeros((6, 0), np.int64)
+        before = np.zeros((6 + len(PARITIES), 0), np.int64)
         found: list[np.ndarray] = []
         waiting = 0
         for batch in batches:
@@ -216,7 +230,7 @@ def _column_pairs(columns: DataFrame, percent: int, near: int | None) -> DataFra
             before = last[:, (at < near) | (at >= len(at) - near)] if near else last[:, last[5] == 0]
         yield pa.RecordBatch.from_arrays([pa.array(k) for k in unique(found)], ["x", "y"])
 
-    ordered = columns.select("gram", "n", "place", "id", "component", "main").repartition("gram").sortWithinPartitions("gram", "main", "place", "n", "id")
+    ordered = columns.select("gram", "n", "place", "id", "component", "main", *PARITIES).repartition("gram").sortWithinPartitions("gram", "main", "place", "n", "id")
     return ordered.mapInArrow(run, "x long, y long").distinct()
 
 
@@ -284,9 +298,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns = saved(cells.withColumn("rows", shared).where("rows > 1").select("gram", F.col("n").cast("long"), F.col("place").cast("long"), "id"), "columns")
 
     sketches = join_small(known.select("row", "id", "n", "sketch"), classes.select("row"), "row", materialize=False).drop("row")
-    links = saved(_links(_possible(_column_pairs(columns.withColumns({"component": F.col("id"), "main": F.lit(0).cast("long")}), percent, NEAR), sketches, percent), docs, n, percent), "near-links")
+    parities = join_small(known.select("row", "id", *PARITIES), classes.select("row"), "row", materialize=False).drop("row")
+    links = saved(_links(_possible(_column_pairs(columns.withColumns({"component": F.col("id"), **{c: F.lit(0).cast("long") for c in ("main", *PARITIES)}}), percent, NEAR), sketches, percent), docs, n, percent), "near-links")
     linked = saved(components(links), "components")
-    later = saved(_links(_possible(_column_pairs(_unsettled(columns, linked), percent, None), sketches, percent), docs, n, percent), "far-links")
+    later = saved(_links(_possible(_column_pairs(_unsettled(columns, linked).join(parities, "id"), percent, None), sketches, percent), docs, n, percent), "far-links")
     # a document whose rows have different texts belongs to several classes
     own = known.select("id", *key).distinct().join(classes.select(*key, F.col("id").alias("first")), key).where("id != first").select(F.col("id").alias("x"), F.col("first").alias("y"))
     every = components(linked.select("x", F.col("component").alias("y")).unionByName(later).unionByName(own))
