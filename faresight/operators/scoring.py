@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faresight.operators.models import LinearModel
+from faresight.operators.windows import with_time_features
 
 # How the failure of a strict feature check begins.
 MISSING_FEATURE = "a row has no usable value for the feature(s)"
@@ -51,3 +52,10 @@ def score(rows: DataFrame, model: LinearModel, prediction: str = "predicted_fare
 def feature_vector(model_features: tuple[str, ...]) -> Column:
     """The feature values as an array of doubles, in the model's feature order."""
     return F.array(*[F.col(c).cast("double") for c in model_features])
+
+
+def score_windows(windows: DataFrame, model: LinearModel) -> DataFrame:
+    """Append the trend model's expected mean fare at each window's start."""
+    featured = with_time_features(windows)
+    return featured.select("window_start", "window_end", "avg_fare",
+                           model.prediction().alias("predicted_next_avg_fare"))

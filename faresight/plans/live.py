@@ -2,11 +2,9 @@
 
 Fare scoring is stateless, so it runs as a Structured Streaming query over the
 archived feed replayed as files (any grouping of feed batches into micro-batches
-gives the same rows). The window jobs keep state under a watermark; their
-streaming form is ``faresight.streaming.live`` (used by ``run_trend_app``), and
-over a whole archived feed their emitted result is computed by the exact batch
-replay in ``faresight.streaming.replay``, which applies the engine's per-batch
-watermark rules in one pass instead of one micro-batch per feed batch.
+gives the same rows). The window jobs keep state under a watermark. Over an
+archived feed they too read many feed batches per micro-batch; what was late for
+each feed batch is then told by a small table of cut-offs, one row per batch.
 """
 
 from __future__ import annotations
@@ -24,7 +22,7 @@ from faresight.operators.rides import feed_rides, with_event_time
 from faresight.operators.scoring import MISSING_FEATURE
 from faresight.plans import sql_parts as P
 from faresight.plans.fare import fit_fare_model
-from faresight.plans.trend import fit_trend_model, score_windows
+from faresight.plans.trend import fit_trend_model
 from faresight.session import use_utc, work_dir
 from faresight.sources.exports import history_to_json_lines, write_json_lines
 from faresight.sources.feed_files import read_batch_files, read_line_files, write_batch_files
@@ -40,6 +38,12 @@ log = logging.getLogger(__name__)
 REPLAY_BATCHES_PER_FILE = 60
 REPLAY_FILES_PER_TRIGGER = 24
 
+# The window jobs must find each feed batch whole in one file: fewer batches per file.
+WINDOW_BATCHES_PER_FILE = 20
+WINDOW_FILES_PER_TRIGGER = 72
+
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 # --- applications ---------------------------------------------------------------
 
@@ -76,16 +80,19 @@ def run_fare_app(spark: SparkSession, history: DataFrame, lines: DataFrame, mode
 
 def run_trend_app(spark: SparkSession, history: DataFrame, lines: DataFrame, model_path: str,
                   sink_path: str | None, checkpoint: str, available_now: bool = False,
-                  sink_format: str = "parquet", report_path: str | None = None
-                  ) -> tuple[StreamingQuery, M.FitResult | None]:
-    """Train or reuse the trend model, then score each closed sliding window live."""
+                  sink_format: str = "parquet", report_path: str | None = None,
+                  cutoffs: DataFrame | None = None) -> tuple[StreamingQuery, M.FitResult | None]:
+    """Train or reuse the trend model, then score each closed sliding window live.
+
+    ``cutoffs`` serves to replay an archive, see ``live.windowed_fares``.
+    """
     use_utc(spark)
     model, fitted = M.train_or_reuse(spark, model_path, lambda: fit_trend_model(history),
                                      name=M.TREND_MODEL)
     _report(spark, fitted, report_path)
     if fitted is not None:
         model = M.load_model(model_path, name=M.TREND_MODEL, spark=spark)[1]
-    query = start_append(live.score_trend_lines(lines, model), sink_path, f"{checkpoint}/windows",
+    query = start_append(live.score_trend_lines(lines, model, cutoffs=cutoffs), sink_path, f"{checkpoint}/windows",
                          fmt=sink_format, available_now=available_now)
     return query, fitted
 
@@ -100,27 +107,32 @@ def _report(spark: SparkSession, fitted: M.FitResult | None, path: str | None) -
 
 
 def _await_all(queries: list[StreamingQuery]) -> None:
-    for query in queries:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+    try:
+        for query in queries:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
+    finally:
+        for query in queries:  # if one fails, the others do not run on
+            query.stop()
 
 
 # --- helpers for jobs over a folder of tables -------------------------------------
 
 def _archive_feed(spark: SparkSession, tables_dir: str, text_only: bool = False,
-                 batches_per_file: int = REPLAY_BATCHES_PER_FILE) -> str:
+                 batches_per_file: int = REPLAY_BATCHES_PER_FILE,
+                 whole_batches: bool = False) -> str:
     """Write the feed table as replayable files in batch order; return the folder."""
     path = f"{work_dir(spark, 'feed-archive')}/batches"
     write_batch_files(read_table(spark, tables_dir, FEED), path, text_only=text_only,
-                      batches_per_file=batches_per_file)
+                      batches_per_file=batches_per_file, whole_batches=whole_batches)
     return path
 
 
 def _stream_to_sink(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
     base = work_dir(spark, name)
     run_until_done(stream, f"{base}/sink", f"{base}/checkpoint")
-    return read_sink(spark, f"{base}/sink")
+    return read_sink(spark, f"{base}/sink", schema=stream.schema)
 
 
 def _fitted_and_stored_fare_model(spark: SparkSession, tables_dir: str) -> M.LinearModel:
@@ -154,7 +166,7 @@ def _scored_feed_stream(spark: SparkSession, tables_dir: str, model: M.LinearMod
 # --- stateless streaming jobs ---------------------------------------------------
 
 def stream_line_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed replayed from text files, one file per batch, as a stream of lines."""
+    """The feed replayed from text files, in batch order, as a stream of lines."""
     path = _archive_feed(spark, tables_dir, text_only=True)
     return _stream_to_sink(spark, read_line_files(spark, path, REPLAY_FILES_PER_TRIGGER),
                            "line-source")
@@ -236,12 +248,12 @@ def fare_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream_args = (f"{base}/sink", f"{base}/checkpoint")
     # First run: only the batches up to the cut have arrived; the query stops there.
     write_batch_files(feed.where(F.col("batch_id") <= cut), archive,
-                      batches_per_file=REPLAY_BATCHES_PER_FILE)
+                      batches_per_file=REPLAY_BATCHES_PER_FILE, whole_batches=False)
     run_until_done(live.score_fare_lines(read_batch_files(spark, archive, REPLAY_FILES_PER_TRIGGER),
                                          model, handle_invalid="skip"), *stream_args)
     # The rest arrives; a new query over the same checkpoint resumes after the cut.
     write_batch_files(feed.where(F.col("batch_id") > cut), archive, append=True,
-                      batches_per_file=REPLAY_BATCHES_PER_FILE)
+                      batches_per_file=REPLAY_BATCHES_PER_FILE, whole_batches=False)
     run_until_done(live.score_fare_lines(read_batch_files(spark, archive, REPLAY_FILES_PER_TRIGGER),
                                          model, handle_invalid="skip"), *stream_args)
     return read_sink(spark, f"{base}/sink")
@@ -259,7 +271,7 @@ def replay_history_fare_scoring(spark: SparkSession, tables_dir: str) -> DataFra
     return _stream_to_sink(spark, stream, "history-replay-scoring")
 
 
-# --- window jobs: the live engine's result over the whole archived feed ------------
+# --- window jobs: state under a watermark, over the archived feed ------------------
 
 def _timed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
@@ -267,38 +279,88 @@ def _timed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_event_time(rides)
 
 
+def _replayed_feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The archived feed as a stream of whole batches, and the late cut-off of each batch."""
+    cutoffs = replay.materialized_watermarks(_timed_feed(spark, tables_dir))
+    path = _archive_feed(spark, tables_dir, batches_per_file=WINDOW_BATCHES_PER_FILE,
+                         whole_batches=True)
+    return read_batch_files(spark, path, WINDOW_FILES_PER_TRIGGER), cutoffs
+
+
 def stream_sliding_avg_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed 5-minute sliding windows of the feed under a 1-minute watermark."""
-    return replay.replay_window_means(_timed_feed(spark, tables_dir))
+    lines, cutoffs = _replayed_feed(spark, tables_dir)
+    return _stream_to_sink(spark, live.windowed_fares(lines, cutoffs=cutoffs), "sliding-windows")
 
 
 def stream_tumbling_avg_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed 5-minute tumbling windows of the feed under a 1-minute watermark."""
-    return replay.replay_window_means(_timed_feed(spark, tables_dir), slide=None)
+    lines, cutoffs = _replayed_feed(spark, tables_dir)
+    windows = live.windowed_fares(lines, slide=None, cutoffs=cutoffs)
+    return _stream_to_sink(spark, windows, "tumbling-windows")
 
 
 def stream_trend_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed sliding windows of the feed scored with the stored history trend model."""
     model = _fitted_and_stored_trend_model(spark, tables_dir)
-    return score_windows(replay.replay_window_means(_timed_feed(spark, tables_dir)), model)
+    lines, cutoffs = _replayed_feed(spark, tables_dir)
+    return _stream_to_sink(spark, live.score_trend_lines(lines, model, cutoffs=cutoffs), "trend-scoring")
 
 
 def stream_trend_scoring_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed sliding windows of the feed scored with the newest stored trend model."""
     model = M.newest_model(read_table(spark, tables_dir, MODELS), M.TREND_MODEL)
-    return score_windows(replay.replay_window_means(_timed_feed(spark, tables_dir)), model)
+    lines, cutoffs = _replayed_feed(spark, tables_dir)
+    return _stream_to_sink(spark, live.score_trend_lines(lines, model, cutoffs=cutoffs),
+                           "trend-scoring-stored")
 
 
 def fare_trend_app(spark: SparkSession, tables_dir: str, model_path: str | None = None
                    ) -> DataFrame:
-    """The whole trend job's emitted windows: train or reuse, then score closed windows."""
-    use_utc(spark)
-    history = read_table(spark, tables_dir, HISTORY)
-    path = model_path or f"{work_dir(spark, 'trend-app')}/model"
-    model, fitted = M.train_or_reuse(spark, path, lambda: fit_trend_model(history),
-                                     name=M.TREND_MODEL)
-    _report(spark, fitted, f"{path}-report")
-    return score_windows(replay.replay_window_means(_timed_feed(spark, tables_dir)), model)
+    """The whole trend job over the archived feed: train or reuse, then score closed windows."""
+    base = work_dir(spark, "trend-app")
+    lines, cutoffs = _replayed_feed(spark, tables_dir)
+    query, _ = run_trend_app(spark, read_table(spark, tables_dir, HISTORY), lines,
+                             model_path or f"{base}/model", f"{base}/scored", f"{base}/checkpoint",
+                             available_now=True, report_path=f"{base}/report", cutoffs=cutoffs)
+    _await_all([query])
+    return read_sink(spark, f"{base}/scored")
+
+
+def trend_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live trend scoring stopped after part of the feed and restarted from its checkpoint."""
+    model = _fitted_and_stored_trend_model(spark, tables_dir)
+    cutoffs = replay.materialized_watermarks(_timed_feed(spark, tables_dir))
+    feed = read_table(spark, tables_dir, FEED)
+    cut = feed.agg(F.percentile_approx("batch_id", 0.5).alias("cut")).first()["cut"]
+    return restarted_trend_windows(spark, feed, model, cutoffs, cut)
+
+
+def restarted_trend_windows(spark: SparkSession, feed: DataFrame, model: M.LinearModel,
+                            cutoffs: DataFrame, cut: int) -> DataFrame:
+    """Score the feed's closed windows in two runs over one checkpoint, the first up to batch ``cut``.
+
+    A run that has read everything there is closes windows in an extra micro-batch
+    without data. The first run leaves that out: more of the feed is to come, and its
+    first rides may still belong to those windows.
+    """
+    base = work_dir(spark, "trend-restart")
+
+    def run(arrived: DataFrame, append: bool) -> DataFrame:
+        write_batch_files(arrived, f"{base}/batches", append=append,
+                          batches_per_file=WINDOW_BATCHES_PER_FILE)
+        lines = read_batch_files(spark, f"{base}/batches", WINDOW_FILES_PER_TRIGGER)
+        scored = live.score_trend_lines(lines, model, cutoffs=cutoffs)
+        run_until_done(scored, f"{base}/sink", f"{base}/checkpoint")
+        return read_sink(spark, f"{base}/sink", schema=scored.schema)
+
+    before = spark.conf.get(NO_DATA_BATCHES)
+    spark.conf.set(NO_DATA_BATCHES, "false")
+    try:
+        run(feed.where(F.col("batch_id") <= cut), append=False)
+    finally:
+        spark.conf.set(NO_DATA_BATCHES, before)
+    return run(feed.where(F.col("batch_id") > cut), append=True)
 
 
 def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,18 +378,6 @@ def stream_window_emission_batch(spark: SparkSession, tables_dir: str) -> DataFr
     return replay.replay_emission_batches(_timed_feed(spark, tables_dir))
 
 
-
-def trend_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The windows a restarted live trend job has emitted once it has read the whole feed.
-
-    A restart from the checkpoint restores window state and the watermark, so
-    the emitted windows equal those of an uninterrupted run; over the archived
-    feed they are computed by the replay with the trend model fitted once.
-    """
-    model = _fitted_and_stored_trend_model(spark, tables_dir)
-    return score_windows(replay.replay_window_means(_timed_feed(spark, tables_dir)), model)
-
-
 # --- the same results restated in DuckDB SQL over the tables, for tests ------------
 
 _COUNTED_SLIDING = f"""

@@ -34,21 +34,35 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def order_files_by_batch(spark: SparkSession, path: str, file_col: str = FILE_COLUMN) -> int:
-    """Give each archive file a modification time that increases with its batches."""
+    """Give each archive file a modification time that increases with its batches.
+
+    Some stores keep their own times whatever they are told. The feed would then be
+    replayed out of order, so that is an error.
+    """
     jvm, fs = _hadoop_fs(spark, path)
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{file_col}=*/part-*"))
+    files = jvm.org.apache.hadoop.fs.Path(f"{path}/{file_col}=*/part-*")
+    statuses = fs.globStatus(files)
+    stamps = {}
     for status in statuses:
         file_path = status.getPath()
         number = int(file_path.getParent().getName().split("=", 1)[1])
         stamp = _BASE_MTIME_MS + number * 1000
-        fs.setTimes(file_path, stamp, stamp)
+        if status.getModificationTime() != stamp:
+            fs.setTimes(file_path, stamp, stamp)
+            stamps[file_path.toString()] = stamp
+    if stamps:
+        for status in fs.globStatus(files):
+            name = status.getPath().toString()
+            if stamps.get(name, status.getModificationTime()) != status.getModificationTime():
+                raise RuntimeError(f"the storage did not keep the time given to {name}, "
+                                   "so a stream would not read the archive in order")
     return len(statuses)
 
 
 def write_batch_files(feed: DataFrame, path: str, batch_col: str = "batch_id",
                       order_cols: tuple[str, ...] = ("line_id",), text_only: bool = False,
                       append: bool = False, batches_per_file: int = 1,
-                      write_tasks: int | None = None, spread: int = 1) -> int:
+                      write_tasks: int | None = None, whole_batches: bool = True) -> int:
     """Write ``feed`` under ``path`` as one file per batch, in batch order.
 
     ``batches_per_file`` > 1 puts that many consecutive batches in one file, for
@@ -56,21 +70,22 @@ def write_batch_files(feed: DataFrame, path: str, batch_col: str = "batch_id",
     ``text_only`` writes just the ``value`` lines as UTF-8 text (one line per
     row, in batch and line order); otherwise all columns go to Parquet.
     ``append`` adds later batches to an existing archive, as they arrive.
-    ``spread`` > 1 writes each group through that many tasks (so that many
-    files share the group's place in the order): a batch holding a large share
-    of the feed is then not written by one task. Use it only for stateless
-    replays, where a batch may be split across micro-batches.
+    Without ``whole_batches`` the feed is cut into ranges of equal size, however
+    its rows lie in batches, so a busy hour is written by many tasks (to many files
+    with the same place in the order). Use it only for stateless replays, where
+    a batch may be split across micro-batches.
     Returns the number of files in the archive.
     """
     spark = feed.sparkSession
     tasks = write_tasks or spark.sparkContext.defaultParallelism * 4
     number = F.floor(F.col(batch_col) / F.lit(batches_per_file)).cast("long")
-    keys = [F.col(FILE_COLUMN)]
-    if spread > 1:
-        keys.append(F.pmod(F.xxhash64(*feed.columns), F.lit(spread)))
-    rows = (feed.withColumn(FILE_COLUMN, number)
-            .repartition(tasks, *keys)
-            .sortWithinPartitions(FILE_COLUMN, batch_col, *order_cols))
+    rows = feed.withColumn(FILE_COLUMN, number)
+    if whole_batches:
+        rows = rows.repartition(tasks, FILE_COLUMN)
+    else:
+        ranges = [write_tasks] if write_tasks else []
+        rows = rows.repartitionByRange(*ranges, batch_col, *order_cols)
+    rows = rows.sortWithinPartitions(FILE_COLUMN, batch_col, *order_cols)
     rows = rows.select("value", FILE_COLUMN) if text_only else rows
     writer = rows.write.mode("append" if append else "errorifexists").partitionBy(FILE_COLUMN)
     if text_only:

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faresight.operators.joins import join_small
 from faresight.operators.models import LinearModel
 from faresight.operators.rides import feed_rides, with_event_time
-from faresight.operators.scoring import score
-from faresight.operators.windows import SLIDE, WATERMARK_DELAY, WINDOW, with_time_features
+from faresight.operators.scoring import score, score_windows
+from faresight.operators.windows import SLIDE, WATERMARK_DELAY, WINDOW
 
 SCORED_COLUMNS = ("trip_id", "driver_id", "distance_km", "fare_amount", "predicted_fare", "deviation")
 
@@ -39,29 +40,36 @@ def decoded_rides_with_time(lines: DataFrame, keep: tuple[str, ...] = ()) -> Dat
 
 
 def windowed_fares(lines: DataFrame, size: str = WINDOW, slide: str | None = SLIDE,
-                   delay: str = WATERMARK_DELAY) -> DataFrame:
+                   delay: str = WATERMARK_DELAY, cutoffs: DataFrame | None = None) -> DataFrame:
     """Mean fare per event-time window under a watermark, in append mode.
 
     The watermark trails the greatest event time seen by ``delay``. A window is
     emitted once, when the watermark passes its end, and its state is then
     dropped; rides arriving for a closed window are not counted.
+
+    An archived feed may be replayed with many feed batches per micro-batch. Then
+    ``cutoffs`` (``batch_id``, ``late_cutoff``) says which windows were already
+    closed for the rides of each batch, so that the result is that of one
+    micro-batch per feed batch. No feed batch may be split over two micro-batches.
     """
-    rides = decoded_rides_with_time(lines).withWatermark("event_time", delay)
+    keep = () if cutoffs is None else ("batch_id",)
+    rides = decoded_rides_with_time(lines, keep=keep).withWatermark("event_time", delay)
     window = F.window("event_time", size, slide) if slide else F.window("event_time", size)
-    return (rides.groupBy(window.alias("window"))
+    if cutoffs is None:
+        windows = rides.select(window.alias("window"), "fare_amount")
+    else:
+        placed = join_small(rides, cutoffs.select("batch_id", "late_cutoff"), "batch_id",
+                            materialize=False)
+        windows = (placed.select(window.alias("window"), "fare_amount", "late_cutoff")
+                   .where(F.col("late_cutoff").isNull() | (F.col("window.end") > F.col("late_cutoff"))))
+    return (windows.groupBy("window")
             .agg(F.avg("fare_amount").alias("avg_fare"))
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "avg_fare"))
 
 
-def score_trend_windows(windows: DataFrame, model: LinearModel) -> DataFrame:
-    """Append the trend model's expected mean fare for each window's start."""
-    featured = with_time_features(windows)
-    return featured.select("window_start", "window_end", "avg_fare",
-                           model.prediction().alias("predicted_next_avg_fare"))
-
-
 def score_trend_lines(lines: DataFrame, model: LinearModel, size: str = WINDOW,
-                      slide: str = SLIDE, delay: str = WATERMARK_DELAY) -> DataFrame:
+                      slide: str = SLIDE, delay: str = WATERMARK_DELAY,
+                      cutoffs: DataFrame | None = None) -> DataFrame:
     """Closed sliding windows of the feed, each scored with the trend model."""
-    return score_trend_windows(windowed_fares(lines, size, slide, delay), model)
+    return score_windows(windowed_fares(lines, size, slide, delay, cutoffs), model)

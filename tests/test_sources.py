@@ -2,8 +2,10 @@
 
 import os
 
+import pytest
 
 from faresight.operators.rides import feed_rides
+from faresight.sources import feed_files
 from faresight.sources.exports import history_to_json_lines, write_json_lines
 from faresight.sources.feed_files import read_line_files, write_batch_files
 from faresight.sources.history_csv import read_history_csv
@@ -77,12 +79,33 @@ def test_socket_source_is_a_stream_of_lines_without_connecting(spark):
     assert lines.columns == ["value"]
 
 
-def test_spread_archive_keeps_every_line(spark, scratch):
+def test_a_busy_batch_is_written_by_several_tasks(spark, scratch):
     rows = [(i, 0 if i % 3 else i // 3, None, f"line {i}") for i in range(60)]
     feed = spark.createDataFrame(rows, "line_id long, batch_id long, received_at timestamp, value string")
-    files = write_batch_files(feed, f"{scratch}/lines", text_only=True, spread=4)
-    assert files >= 2
+    files = write_batch_files(feed, f"{scratch}/lines", text_only=True, whole_batches=False,
+                              write_tasks=4)
+    assert files > len({r[1] for r in rows})
     run_until_done(read_line_files(spark, f"{scratch}/lines", files_per_trigger=3),
                    f"{scratch}/sink", f"{scratch}/ck")
     got = sorted(r["value"] for r in read_sink(spark, f"{scratch}/sink").collect())
     assert got == sorted(r[3] for r in rows)
+
+
+def test_lost_file_times_are_an_error(spark, scratch, monkeypatch):
+    class KeepsItsOwnTimes:
+        def __init__(self, fs):
+            self.globStatus = fs.globStatus
+
+        def setTimes(self, *args):
+            pass
+
+    real = feed_files._hadoop_fs
+
+    def storage(*args):
+        jvm, fs = real(*args)
+        return jvm, KeepsItsOwnTimes(fs)
+
+    monkeypatch.setattr(feed_files, "_hadoop_fs", storage)
+    feed = spark.createDataFrame([(1, 1, None, "a line")], "line_id long, batch_id long, received_at timestamp, value string")
+    with pytest.raises(RuntimeError, match="in order"):
+        write_batch_files(feed, f"{scratch}/lines")

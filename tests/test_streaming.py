@@ -188,6 +188,33 @@ def test_a_restart_closes_windows_one_batch_earlier(spark, scratch):
     assert {k: v for k, v in whole.items() if k != 5} == {k: v for k, v in restarted.items() if k != 5}
 
 
+def test_many_batches_per_micro_batch_give_the_same_windows(spark, scratch):
+    feed = feed_frame(spark, LATE_DATA_BATCHES)
+    cutoffs = replay.materialized_watermarks(with_event_time(feed_rides(feed, keep=["batch_id"])))
+    write_batch_files(feed, f"{scratch}/archive", batches_per_file=3)
+    stream = live.windowed_fares(read_batch_files(spark, f"{scratch}/archive", 2), cutoffs=cutoffs)
+    run_until_done(stream, f"{scratch}/sink", f"{scratch}/checkpoint")
+    assert _window_means(read_sink(spark, f"{scratch}/sink").collect()) == LATE_DATA_EXPECTED
+
+
+def test_a_planned_stop_keeps_windows_open_for_the_next_run(spark):
+    from faresight.plans.live import NO_DATA_BATCHES, restarted_trend_windows
+
+    # The ride at 00:04:10 comes right after the stop and still counts.
+    batches = [[ride_line("a", at("00:00:30"), 10.0)],
+               [ride_line("b", at("00:06:00"), 20.0)],
+               [ride_line("c", at("00:04:10"), 30.0)],
+               [ride_line("d", at("00:20:00"), 40.0)]]
+    feed = feed_frame(spark, batches)
+    rides = with_event_time(feed_rides(feed, keep=["line_id", "batch_id"]))
+    model = LinearModel(("hour_of_day", "minute_of_hour"), (0.0, 0.0), 1.0)
+    rows = restarted_trend_windows(spark, feed, model, replay.materialized_watermarks(rides), 1).collect()
+    whole = _window_means(replay.replay_window_means(rides).collect())
+    assert len(rows) == len(whole) and _window_means(rows) == whole
+    assert whole[5] == pytest.approx(20.0)
+    assert spark.conf.get(NO_DATA_BATCHES) == "true"
+
+
 def test_strict_fare_scoring_raises_other_failures(spark, monkeypatch):
     from pyspark.sql import functions as F
 
