@@ -27,9 +27,12 @@ STRONG = {
 }
 """Kind: pattern, the group whose length counts, and its least length."""
 
+_NAME = r"(?:(?<![A-Za-z0-9])|(?<=[a-z0-9])(?=[A-Z]))"
+"""Where a name may begin: also after a prefix, as in DB_PASS and secretAccessKey."""
+
 WEAK = {
-    "key": (r"""\b(?i:pwd|pass|private_?key|auth|credentials?|access_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
-    "login": (r"""\b(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9._@-]+)""", 1, 3),
+    "key": (_NAME + r"""(?i:pwd|pass|private_?key|auth|credentials?|access_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+    "login": (_NAME + r"""(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9._@-]+)""", 1, 3),
     "endpoint": (r"""\b[a-z][a-z0-9+.]{1,15}://[^\s"'<>]+""", 0, 8),
 }
 
