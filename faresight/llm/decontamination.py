@@ -7,6 +7,10 @@ Passages whose cosine with an item is high enough are candidates. A candidate co
 the longest common subsequence with the item covers most of it, or a smaller part together with
 the item's answer.
 
+A few dimensions cannot tell thousands of items apart, and a short item hardly turns the vector of
+the passage around it. So candidates also come from an exact look-up: whatever keeps enough of an
+item's words keeps some of its rarest ones, close together.
+
 Word frequencies come from all documents. The space is fitted on all items and a bounded sample of
 passages, and every passage of every document is searched. Items are taken in blocks, so what is
 sent to the tasks is bounded however large the benchmark is.
@@ -14,6 +18,7 @@ sent to the tasks is bounded however large the benchmark is.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -43,6 +48,12 @@ COSINE = 0.5
 COVERED, COVERED_WITH_ANSWER = 0.8, 0.6
 ANSWER_WORDS = 5
 
+LEAST_WORDS = 5
+"""Shorter items are common phrases; they are found only where they stand out of their passage."""
+
+HITS = 1 << 20
+"""Looked-up words held at a time, about."""
+
 
 @dataclass
 class Items:
@@ -51,6 +62,7 @@ class Items:
     ids: list
     parts: list[np.ndarray]
     answers: list[np.ndarray]
+    own_answer: list[bool]
     words: np.ndarray
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
@@ -63,7 +75,7 @@ def _items(table: pa.Table) -> Items:
     """Cut items into parts; the last words of an item without an answer of its own serve as one."""
     words = split_words(table.column("text").combine_chunks())
     answers = split_words(table.column("answer").combine_chunks())
-    ids, parts, ends = [], [], []
+    ids, parts, ends, own_answer = [], [], [], []
     for k, item in enumerate(table.column("id").to_pylist()):
         own = words.hash[words.first[k] : words.first[k + 1]]
         answer = answers.hash[answers.first[k] : answers.first[k + 1]]
@@ -72,7 +84,8 @@ def _items(table: pa.Table) -> Items:
             ids.append(item)
             parts.append(part)
             ends.append(answer if len(answer) else part[-ANSWER_WORDS:])
-    return Items(ids, parts, ends, np.unique(np.concatenate([np.zeros(0, np.uint64), *parts])))
+            own_answer.append(len(answer) > 0)
+    return Items(ids, parts, ends, own_answer, np.unique(np.concatenate([np.zeros(0, np.uint64), *parts])))
 
 
 def _step_sums(number: np.ndarray, step: np.ndarray, steps: int, weights: np.ndarray) -> np.ndarray:
@@ -183,13 +196,85 @@ def _contains(words: np.ndarray, answer: np.ndarray) -> bool:
     return n > 0 and bool(np.logical_and.reduce([words[k : k + n] == a for k, a in enumerate(answer)]).any())
 
 
-def _search(docs: DataFrame, items: Items, weights: np.ndarray, cosine: float) -> DataFrame:
+class RareWords:
+    """Looks up where documents hold enough words of an item part, close together.
+
+    A copy that keeps `least` of a part's n words keeps at least `several` of any n - least + several
+    of them. Those looked up are the rarest ones. Up to `slack` words may stand between those of a copy.
+    """
+
+    def __init__(self, items: Items, frequency: np.ndarray) -> None:
+        self.size = np.array([len(p) for p in items.parts])
+        # the last words of a short item are too much of it to confirm the rest
+        answered = np.array(items.own_answer) | (self.size >= 4 * ANSWER_WORDS)
+        self.least = np.array([math.ceil(n * (COVERED_WITH_ANSWER if a else COVERED) - 1e-9) for n, a in zip(self.size.tolist(), answered, strict=True)])
+        self.several = np.minimum(self.least, 2 + self.least // 8)
+        self.slack = self.size // 4
+        self.numbers = np.full((len(self.size), int(self.size.max())), -2, np.int32)
+        found = [np.zeros((3, 0), np.int64)]
+        for k, part in enumerate(items.parts):
+            number = items.numbers(part)
+            self.numbers[k, : len(part)] = number
+            if len(part) >= LEAST_WORDS:
+                rare = np.argsort(frequency[number], kind="stable")[: len(part) - self.least[k] + self.several[k]]
+                found.append(np.stack([number[rare], np.full(len(rare), k), rare]))
+        word, part, place = np.concatenate(found, 1)
+        order = np.argsort(word, kind="stable")
+        self.part, self.place = part[order], place[order]
+        self.first = np.searchsorted(word[order], np.arange(len(items.words) + 1))
+
+    def places(self, number: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Part, text and start (in words) of possible copies, from the number and the text of every word."""
+        times = np.where(number >= 0, self.first[number + 1] - self.first[number], 0)
+        at = np.flatnonzero(times)
+        upto = np.cumsum(times[at])
+        reach = 2 * ITEM_WORDS
+        a = 0
+        while a < len(at):
+            b = max(a + 1, int(np.searchsorted(upto, (upto[a - 1] if a else 0) + HITS)))
+            # copies that begin in this slice may end in the next
+            word = at[a : np.searchsorted(at, at[b - 1] + reach)]
+            a = b
+            count = times[word]
+            hit = np.arange(count.sum()) + np.repeat(self.first[number[word]] - np.cumsum(count) + count, count)
+            key = self.part[hit] * (len(number) + reach) + np.repeat(word, count)
+            order = np.argsort(key)
+            key, hit = key[order], hit[order]
+            part = self.part[hit]
+            last = np.arange(len(key)) + self.several[part] - 1
+            near = last < len(key)
+            near[near] = key[last[near]] - key[near] < (self.size + self.slack)[part[near]]
+            part, where = part[near], key[near] % (len(number) + reach)
+            yield from self._held(part, text[where], where - self.place[hit[near]], number)
+
+    def _held(self, part: np.ndarray, text: np.ndarray, start: np.ndarray, number: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Those of some places, once each, around which at least `least` of the part's words stand."""
+        order = np.lexsort((start, text, part))
+        part, text, start = part[order], text[order], start[order]
+        new = np.ones(len(part), bool)
+        new[1:] = (part[1:] != part[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1])
+        part, text, start = part[new], text[new], start[new]
+        size = self.size[part]
+        for n in np.unique(size).tolist():
+            same = np.flatnonzero(size == n)
+            slack = int(self.slack[part[same[0]]])
+            span = np.arange(-slack, n + slack)
+            for some in np.array_split(same, 1 + len(same) * n * len(span) // (1 << 22)):
+                around = number[np.clip(start[some, None] + span, 0, len(number) - 1)]
+                held = np.zeros(len(some), np.int64)
+                for k in range(n):
+                    held += (around == self.numbers[part[some], k][:, None]).any(1)
+                good = some[held >= self.least[part[some]]]
+                yield from zip(part[good].tolist(), text[good].tolist(), start[good].tolist(), strict=True)
+
+
+def _search(docs: DataFrame, items: Items, weights: np.ndarray, rare: RareWords, cosine: float) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
     item_kind = pa.array(items.ids).type
-    shared = docs.sparkSession.sparkContext.broadcast((items, weights))
+    shared = docs.sparkSession.sparkContext.broadcast((items, weights, rare))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, weights = shared.value
+        items, weights, rare = shared.value
         masks = []
         for part in items.parts:
             places: dict[int, int] = {}
@@ -203,7 +288,8 @@ def _search(docs: DataFrame, items: Items, weights: np.ndarray, cosine: float) -
             for piece in pieces(batch, "text"):
                 words = split_words(piece.column("text"))
                 step, first = _steps(words)
-                sums = _step_sums(items.numbers(words.hash), step, int(first[-1]), weights)
+                number = items.numbers(words.hash)
+                sums = _step_sums(number, step, int(first[-1]), weights)
                 of_step = np.repeat(np.arange(len(piece)), np.diff(first))
                 best: dict[tuple[int, int], tuple[float, float, bool]] = {}
                 seen = set()
@@ -230,6 +316,21 @@ def _search(docs: DataFrame, items: Items, weights: np.ndarray, cosine: float) -
                             answered = _contains(region, items.answers[part])
                             if covered >= COVERED or answered:
                                 best[doc, part] = max(best.get((doc, part), (0.0, 0.0, False)), (covered, float(near[at, column]), answered))
+                for part, doc, start in rare.places(number, words.text_of_word):
+                    if best.get((doc, part), (0.0,))[0] == 1:
+                        continue
+                    begin, end, size = int(words.first[doc]), int(words.first[doc + 1]), len(items.parts[part])
+                    slack = int(rare.slack[part])
+                    low, high = max(begin, start - slack), min(end, start + size + slack)
+                    common = common_subsequence(masks[part], size, words.hash[low:high].tolist())
+                    if common < rare.least[part]:
+                        continue
+                    answered = _contains(words.hash[max(begin, start - LONG * STEP) : min(end, start + 2 * LONG * STEP)], items.answers[part])
+                    if common >= COVERED * size or answered:
+                        known = number[low:high]
+                        vector = weights[known[known >= 0]].sum(0)
+                        near_by = float(vector @ asked[part] / (np.linalg.norm(vector) + 1e-9))
+                        best[doc, part] = max(best.get((doc, part), (0.0, 0.0, False)), (common / size, near_by, answered))
                 rows = [(doc, items.ids[part], *found) for (doc, part), found in best.items()]
                 doc, item, covered, near_by, answered = zip(*rows, strict=True) if rows else [()] * 5
                 yield pa.RecordBatch.from_arrays(
@@ -244,7 +345,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                answer_col: str | None = None, cosine: float = COSINE, dimensions: int = DIMENSIONS) -> DataFrame:
     """Pairs of a document and a benchmark item found in it: id, item id, covered, cosine and answered.
 
-    covered is the share of the item (of its best part, if it is long) in the common subsequence. Texts
+    covered is the share of the item (of its best part, if it is long) in the common subsequence. Items of
+    LEAST_WORDS words or more are found at any cosine if enough of their words stand close together. Texts
     that are null or have no words match nothing, and an empty benchmark gives an empty result. Repeated
     rows of either table give one pair. A null id is an id like others; other columns are ignored.
     """
@@ -258,7 +360,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             continue
         frequency, steps = _document_frequencies(texts, items)
         idf = np.log((steps + 1) / (frequency + 1)).astype(np.float32)
-        one = _search(texts, items, _latent_space(texts, items, idf, steps, dimensions), cosine)
+        one = _search(texts, items, _latent_space(texts, items, idf, steps, dimensions), RareWords(items, frequency), cosine)
         found = one if found is None else found.unionByName(one)
     if found is None:
         found = texts.join(asked.select(F.col("id").alias("item")), F.lit(False)).select("id", "item", F.lit(0.0).alias("covered"), F.lit(0.0).alias("cosine"), F.lit(False).alias("answered"))
