@@ -11,8 +11,8 @@ A few dimensions cannot tell thousands of items apart, and a short item hardly t
 the passage around it. So candidates also come from an exact look-up: whatever keeps enough of an
 item's words keeps some of its rarest ones, close together.
 
-Word frequencies come from all documents. The space is fitted on all items and a bounded sample of
-passages, and every passage of every document is searched. Items are taken in blocks, so what is
+Word frequencies come from all documents. The space is fitted on all items and all passages, and
+every passage of every document is searched. Items are taken in blocks, so what is
 sent to the tasks is bounded however large the benchmark is.
 """
 
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faresight.llm.tables import saved, texts_of
+from faresight.llm.tables import texts_of
 from faresight.llm.words import pieces, split_words
 
 STEP = 16
@@ -41,8 +41,6 @@ ITEM_WORDS = 64
 
 BLOCK_ITEMS = 2_000
 DIMENSIONS = 96
-SAMPLE_PASSAGES = 50_000
-"""Document passages that the space is fitted on, about."""
 
 COSINE = 0.5
 COVERED, COVERED_WITH_ANSWER = 0.8, 0.6
@@ -134,43 +132,80 @@ def _document_frequencies(docs: DataFrame, items: Items) -> tuple[np.ndarray, in
     return total[:-1], int(total[-1])
 
 
+def _add_rows(total: np.ndarray, number: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the row of total that its number names."""
+    order = np.argsort(number, kind="stable")
+    number = number[order]
+    begin = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1]])) if len(number) else np.zeros(0, np.int64)
+    if len(begin):
+        total[number[begin]] += np.add.reduceat(rows[order], begin, axis=0)
+
+
+def _row_batches(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of total that are not zero, with their numbers."""
+    used = np.flatnonzero(total.any(1))
+    for a in range(0, len(used), 4096):
+        some = used[a : a + 4096]
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([row.tobytes() for row in total[some]], pa.binary())], ["number", "row"])
+
+
+def _passage_product(docs: DataFrame, items: Items, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The transpose of the matrix of all document passages times the matrix times the basis."""
+    shared = docs.sparkSession.sparkContext.broadcast((items, idf, basis))
+    shape = basis.shape
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, idf, basis = shared.value
+        total = np.zeros(shape, np.float32)
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                words = split_words(piece.column("text"))
+                step, first = _steps(words)
+                begin = np.repeat(first[:-1], words.counts)
+                passage = begin + (step - begin) // LONG
+                number = items.numbers(words.hash)
+                cell, times = np.unique(passage[number >= 0] * len(idf) + number[number >= 0], return_counts=True)
+                passage, number = np.divmod(cell, len(idf))
+                value = times * idf[number]
+                value = (value / (np.sqrt(np.bincount(passage, value**2))[passage] + 1e-9)).astype(np.float32)
+                # in slices of whole passages, so that the gathered rows stay small
+                begin = np.flatnonzero(np.concatenate([[True], passage[1:] != passage[:-1]])) if len(passage) else np.zeros(0, np.int64)
+                for a in range(0, len(begin), 1024):
+                    low, high = begin[a], begin[a + 1024] if a + 1024 < len(begin) else len(passage)
+                    own, weight = number[low:high], value[low:high, None]
+                    image = np.add.reduceat(basis[own] * weight, begin[a : a + 1024] - low, axis=0)
+                    _add_rows(total, own, np.repeat(image, np.diff(np.append(begin[a : a + 1024], high)), axis=0) * weight)
+        yield from _row_batches(total)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape, np.float32)
+        for batch in batches:
+            _add_rows(total, batch.column("number").to_numpy(), _rows(batch, shape[1]))
+        yield from _row_batches(total)
+
+    kind = "number long, row binary"
+    sums = docs.select("text").mapInArrow(multiply, kind).repartition("number").mapInArrow(add, kind).toArrow()
+    total = np.zeros(shape, np.float32)
+    total[sums.column("number").to_numpy()] = _rows(sums, shape[1])
+    return total
+
+
+def _rows(table: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("row").to_pylist()), np.float32).reshape(-1, width)
+
+
 def _latent_space(docs: DataFrame, items: Items, idf: np.ndarray, steps: int, dimensions: int) -> np.ndarray:
-    """Weights that take word counts to the latent space, by a randomised SVD of items and sampled passages."""
+    """Weights that take word counts to the latent space, by a randomised SVD of all items and passages."""
     rng = np.random.default_rng(7)
     own = np.zeros((len(items.parts), len(idf)), np.float32)
     for k, part in enumerate(items.parts):
         np.add.at(own[k], items.numbers(part), 1)
     own *= idf
     own /= np.linalg.norm(own, axis=1, keepdims=True) + 1e-9
-    share = int(min(1.0, SAMPLE_PASSAGES * LONG / max(steps, 1)) * 1_000_000)
-    sample = saved(docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).select("text"), "passage-sample")
 
     def product(basis: np.ndarray) -> np.ndarray:
-        """The passage matrix's transpose times the matrix times the basis, summed over the tasks."""
-        shared = docs.sparkSession.sparkContext.broadcast((items, idf, basis))
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items, idf, basis = shared.value
-            total = np.zeros(basis.shape, np.float32)
-            for batch in batches:
-                for piece in pieces(batch, "text"):
-                    words = split_words(piece.column("text"))
-                    step, _ = _steps(words)
-                    number = items.numbers(words.hash)
-                    passage, number = step[number >= 0] // LONG, number[number >= 0]
-                    for a in range(0, int(passage.max(initial=-1)) + 1, 512):
-                        low, high = np.searchsorted(passage, [a, a + 512])
-                        rows = np.zeros((512, len(idf)), np.float32)
-                        np.add.at(rows, (passage[low:high] - a, number[low:high]), 1)
-                        rows *= idf
-                        rows /= np.linalg.norm(rows, axis=1, keepdims=True) + 1e-9
-                        total += rows.T @ (rows @ basis)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
-
-        parts = sample.coalesce(16).mapInArrow(multiply, "part binary").toLocalIterator()
-        documents = sum((np.frombuffer(p["part"], np.float32).reshape(basis.shape) for p in parts), np.zeros(basis.shape, np.float32))
         # items weigh as much as the documents together
-        return own.T @ (own @ basis) + documents * (len(own) / max(1, min(steps / LONG, SAMPLE_PASSAGES)))
+        return own.T @ (own @ basis) + _passage_product(docs, items, idf, basis) * (len(own) / max(1, steps / LONG))
 
     width = min(dimensions + 16, len(idf))
     basis = np.linalg.qr(product(rng.standard_normal((len(idf), width)).astype(np.float32)))[0]
