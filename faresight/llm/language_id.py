@@ -20,7 +20,7 @@ from faresight.llm.tokenizer_files import tokenizer_path
 from faresight.llm.words import WordCache, distinct, pieces, split_words
 
 SAMPLE = 1_000
-"""Labelled texts per language that the piece probabilities are fitted on, at most."""
+"""Different labelled texts per language that the piece probabilities are fitted on, about, at most."""
 
 
 def held_out(id_col: Column, parts: int, part: int = 1) -> Column:
@@ -46,9 +46,10 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def learn_languages(labelled: DataFrame, vocabulary: str | None = None, sample: int = SAMPLE) -> tuple[list[str], list[bytes], np.ndarray]:
-    """Languages, pieces and log probabilities from a table of text and lang; `sample` texts per language, chosen by hash."""
+    """Languages, pieces and log probabilities from a table of text and lang; `sample` different texts per language, chosen by hash."""
     labelled = labelled.where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    # copies of a text share its place in the hash order, so they count once
+    counts = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("texts")).collect()}
     names = sorted(counts)
     found = vocabulary_pieces(vocabulary or tokenizer_path(VOCABULARY))
     if not names:
@@ -57,7 +58,7 @@ def learn_languages(labelled: DataFrame, vocabulary: str | None = None, sample:
     rank = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*(x for name in names for x in (F.lit(name), F.lit(min(1.0, sample / counts[name])))))
     number = F.create_map(*(x for k, name in enumerate(names) for x in (F.lit(name), F.lit(k))))
-    chosen = labelled.where(rank < share[F.col("lang")]).select("text", number[F.col("lang")].alias("group"))
+    chosen = labelled.where(rank < share[F.col("lang")]).select("text", number[F.col("lang")].alias("group")).distinct()
     return names, found, fit_pieces(saved(word_counts(chosen), "language-words"), found, len(names))[0]
 
 

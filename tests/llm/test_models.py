@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from faresight.llm.language_id import identify
+from faresight.llm.language_id import identify, learn_languages, predict_languages
 from faresight.llm.lattice import Lattice
 from faresight.llm.lm_scoring import score_texts
 from tests.llm.texts import ODD, documents, empty, lower_ascii, sentence
@@ -42,6 +42,16 @@ def test_language_on_held_out_documents(spark):
     assert identify(empty(spark).withColumnRenamed("id", "lang")).count() == 0
 
 
+def test_a_language_of_few_often_copied_texts_is_learnt(spark):
+    rng = random.Random(12)
+    soft = [sentence(rng, 40, "aeioulmn") for _ in range(3)]
+    hard = [sentence(rng, 40, "kprstxyz") for _ in range(60)]
+    labelled = spark.createDataFrame([(t, "soft") for t in soft * 400] + [(t, "hard") for t in hard], "text string, lang string")
+    asked = documents(spark, [sentence(rng, 40, "aeioulmn") for _ in range(5)] + [sentence(rng, 40, "kprstxyz") for _ in range(5)])
+    found = {r["doc_id"]: r["lang_pred"] for r in predict_languages(asked, learn_languages(labelled, sample=10)).collect()}
+    assert found == {k: "soft" if k < 5 else "hard" for k in range(10)}
+
+
 def test_word_model_equals_its_formula(spark):
     texts = ODD + [sentence(random.Random(k), 50, "abc") for k in range(30)]
     tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(t or "")), None] for t in texts]
