@@ -31,7 +31,8 @@ def format_windows(turns: DataFrame, conv: str = "conv_id", turn: str = "turn",
     """Per window: conv, window (from 0), text, n_repeated (turns at its start that are repeats), n_tokens and loss.
 
     loss: array of (start, length) in characters of the window's text, the assistant texts to learn
-    from. Tokens are estimated as a third of a turn's characters. New turns fill half of what the budget
+    from. Tokens are estimated as a third of a turn's UTF-8 bytes, which
+    is one for each Chinese or Japanese character. New turns fill half of what the budget
     leaves beside the history and the system turn, and a turn may reach over that end; so a window keeps to the budget unless
     a turn is longer than that half. Turns are never cut.
 
@@ -40,7 +41,7 @@ def format_windows(turns: DataFrame, conv: str = "conv_id", turn: str = "turn",
     """
     rows = turns.select(F.col(f"`{conv}`").alias("conv"), F.col(f"`{turn}`").alias("turn"), F.coalesce(F.col(f"`{role}`"), F.lit("")).alias("role"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     marked = F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR), escape(F.col("text")), F.lit(END))
-    rows = rows.withColumn("marked", marked).withColumn("tokens", F.ceil(F.char_length("marked") / 3))
+    rows = rows.withColumn("marked", marked).withColumn("tokens", F.ceil(F.octet_length("marked") / 3))
 
     so_far = Window.partitionBy("conv").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("place", F.count(F.lit(1)).over(so_far)).withColumn("upto", F.sum("tokens").over(so_far))
