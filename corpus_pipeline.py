@@ -17,6 +17,14 @@ from faresight.llm.quality_rules import keep_good
 from faresight.llm.tables import read_texts, saved
 
 
+ROW = "pipeline_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a saved number for every row, since ids may be null or repeated."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule."""
     return keep_good(docs)
@@ -31,15 +39,21 @@ def line_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(saved(copies.distinct(), "copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies, one without an id only if none has one."""
+    rows = numbered(docs)
+    linked = saved(near_duplicates(rows, ROW).where(f"component_id != {ROW}").select(ROW, "component_id"), "linked")
+    members = linked.unionByName(linked.select(F.col("component_id").alias(ROW), "component_id").distinct())
+    members = saved(members.join(rows.select(ROW, "doc_id"), ROW), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first")).select(f"first.{ROW}")
+    copies = saved(members.select(ROW).join(first, ROW, "left_anti"), "copies")
+    return rows.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = find_leaks(docs, read_texts(spark, tables_dir, "benchmark"))
-    return docs.join(saved(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = find_leaks(rows, read_texts(spark, tables_dir, "benchmark"), ROW)
+    return rows.join(saved(leaks.select(ROW).distinct(), "leaks"), ROW, "left_anti").select(docs.columns)
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
