@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faresight.llm import decontamination, language_id, line_dedup, lm_scoring, ngram_join, packing, quality_rules, secret_scan, token_counts
+from faresight.llm import byte_bpe, decontamination, language_id, line_dedup, lm_scoring, ngram_join, packing, quality_rules, secret_scan, token_alignment, token_counts
 from faresight.llm.tables import read_texts
 
 
@@ -51,3 +51,13 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kept_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of each document without the lines that many share."""
     return line_dedup.line_digests(read_texts(spark, tables_dir))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies lie against each other in each document."""
+    return token_alignment.align_tokens(read_texts(spark, tables_dir))
+
+
+def byte_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level tokens of each document, decoded again."""
+    return byte_bpe.code_digests(byte_bpe.encode_texts(read_texts(spark, tables_dir)))

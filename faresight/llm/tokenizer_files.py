@@ -1,4 +1,4 @@
-"""Public tokenizer files. They are read on the driver and sent to the tasks as text."""
+"""Public tokenizer files. They are read on the driver and sent to the tasks."""
 
 from __future__ import annotations
 
@@ -13,3 +13,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def read_tokenizer(path: str) -> str:
     return Path(path).read_text("utf-8")
+
+
+def read_model(path: str) -> bytes:
+    return Path(path).read_bytes()
