@@ -4,7 +4,7 @@ A word is written with one character per token, first a token for each byte. A l
 merge of the vocabulary under the bytes that it joins, by rank: the merges whose bytes occur in the word are found and
 folded over it from the lowest rank on, each replacing its two tokens everywhere, from the left. That gives the
 same tokens as merging pair by pair, since a merge only makes room for merges of higher rank. Decoding
-puts the bytes of the tokens side by side.
+puts the binary pieces of the tokens side by side.
 
 Each different word is encoded once for many blocks of texts. Texts are kept as places in their
 block's list of words meanwhile, so no row per word of a text is ever shuffled.
@@ -37,7 +37,7 @@ FIRST = 0x100
 BREAK = "\ue000"
 BUCKETS = 1 << 16
 STEP = 64
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -64,8 +64,8 @@ def merges(ranks: dict[bytes, int]) -> dict[str, str]:
     return found
 
 
-class Codec:
-    """Column expressions that encode and decode words by a rank file."""
+class WordEncoder:
+    """Column expressions that encode words by the merges of a vocabulary."""
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]) -> None:
         if max(ranks.values()) + FIRST >= 0xD800:
@@ -78,10 +78,6 @@ class Codec:
         for key, bucket in keys.select("key", self._bucket(F.col("key"))).collect():
             buckets[bucket - 1][key] = found[key]
         self.rank_map = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,string>>")
-        tokens = [""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token.hex()
-        self.pieces = F.split(F.lit(",".join(tokens)), ",")
 
     @staticmethod
     def _bucket(key: Column) -> Column:
@@ -107,10 +103,24 @@ class Codec:
         folded = F.aggregate(F.sort_array(self._merges_in(symbols)), symbols, lambda w, m: F.replace(w, F.substring(m, 2, 2), F.substring(m, 1, 1)))
         return F.replace(folded, F.lit(BREAK), F.lit(""))
 
-    def decode(self, tokens: Column) -> Column:
-        """The bytes of tokens, given one character each."""
-        each = F.filter(F.split(tokens, ""), lambda c: c != "")
-        return F.unhex(F.array_join(F.transform(each, lambda c: F.element_at(self.pieces, F.ascii(c) - FIRST + 1)), ""))
+
+def token_pieces(ranks: dict[bytes, int]) -> pa.LargeBinaryArray:
+    """The bytes of every id."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.large_binary())
+
+
+def decode(ids: np.ndarray, ends: np.ndarray, entries: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+    """The bytes of several texts' ids, given in a row with the place where each text ends."""
+    return _side_by_side(entries.take(pa.array(ids)), ends)
+
+
+def _side_by_side(entries: pa.LargeBinaryArray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """Runs of entries as one each; ends begins with 0."""
+    upto = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(entries)))])
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(upto[ends]), entries.buffers()[2]])
 
 
 def pattern_words(texts: pa.Array) -> Words:
@@ -140,7 +150,9 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Special tokens are ordinary text. A null or empty text has no ids. Rows with a null or repeated id are
     encoded like others; other columns are ignored.
     """
-    codec = Codec(docs.sparkSession, read_ranks(read_model(vocabulary or tokenizer_path(VOCABULARY))))
+    ranks = read_ranks(read_model(vocabulary or tokenizer_path(VOCABULARY)))
+    encoder = WordEncoder(docs.sparkSession, ranks)
+    entries = docs.sparkSession.sparkContext.broadcast(token_pieces(ranks))
     docs = texts_of(docs, id_col, text_col)
     id_type = docs.schema["id"].dataType.simpleString()
 
@@ -158,30 +170,25 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 data, at = words.data.tobytes(), where[common]
                 own = pa.array([data[s:e] for s, e in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)], pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("id"), pa.array(np.full(len(piece), block)), pa.ListArray.from_arrays(pa.array(words.first, pa.int32()), pa.array(number[inverse])),
-                     pa.ListArray.from_arrays(pa.array([0] + [len(own)] * len(piece), pa.int32()), own)], ["id", "block", "places", "words"])
+                    [piece.column("id"), pa.array(np.full(len(piece), block)), pa.array([pa.compress(number[inverse[s:e]].tobytes(), "zstd", asbytes=True) for s, e in zip(words.first, words.first[1:], strict=False)]), pa.array(words.counts),
+                     pa.ListArray.from_arrays(pa.array([0] + [len(own)] * len(piece), pa.int32()), own)], ["id", "block", "places", "n_words", "words"])
                 block += 1
 
-    placed = saved(docs.mapInArrow(blocks, f"id {id_type}, block long, places array<int>, words array<string>"), "word-places")
+    placed = saved(docs.mapInArrow(blocks, f"id {id_type}, block long, places binary, n_words long, words array<string>"), "word-places")
     own = placed.where(F.size("words") > 0).select("block", F.posexplode("words").alias("place", "word"))
     # a word meets at most the blocks of 512 tasks in one row
     each = own.groupBy("word", F.shiftright("block", 41).alias("part")).agg(F.collect_list(F.struct("block", "place")).alias("at"))
-    tokens = each.select("at", codec.encode(F.col("word")).alias("tokens"))
-    coded = tokens.select(F.explode("at").alias("at"), "tokens", codec.decode(F.col("tokens")).alias("piece")).select(F.col("at.block").alias("own_block"), "at.place", "tokens", "piece")
+    coded = each.select("at", encoder.encode(F.col("word")).alias("tokens")).select(F.explode("at").alias("at"), "tokens").select(F.col("at.block").alias("own_block"), "at.place", "tokens")
 
     def put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
-        order = pa.array(np.argsort(np.asarray(words["place"])))
-        places = texts["places"].combine_chunks()
-        at, first = places.flatten(), np.asarray(places.offsets) - places.offsets[0].as_py()
-
-        def joined(entries: pa.Array) -> pa.Array:
-            """For each text the entries of its words side by side."""
-            taken = entries.take(at)
-            ends = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(taken)))])
-            return pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(ends[first]), taken.buffers()[2]]).cast(pa.binary())
-
-        numbers = [(np.frombuffer(t.encode("utf-16-le"), "<u2").astype("<u4") - FIRST).tobytes() for t in words["tokens"].take(order).to_pylist()]
-        return pa.table([texts["id"], joined(pa.array(numbers, pa.large_binary())), joined(words["piece"].take(order).combine_chunks().cast(pa.large_binary()))], ["id", "ids", "decoded"])
+        tokens = words["tokens"].take(pa.array(np.argsort(np.asarray(words["place"])))).to_pylist()
+        numbers = pa.array([(np.frombuffer(t.encode("utf-16-le"), "<u2").astype("<u4") - FIRST).tobytes() for t in tokens], pa.large_binary())
+        n_words = np.asarray(texts["n_words"])
+        places = b"".join(pa.decompress(p, 4 * n, "zstd", asbytes=True) for p, n in zip(texts["places"].to_pylist(), n_words.tolist(), strict=True))
+        ids = _side_by_side(numbers.take(pa.array(np.frombuffer(places, np.int32))), np.concatenate([[0], np.cumsum(n_words)]))
+        ends = np.frombuffer(ids.buffers()[1], np.int64) // 4
+        decoded = decode(np.frombuffer(ids.buffers()[2] or b"", "<u4"), ends, entries.value)
+        return pa.table([texts["id"], ids.cast(pa.binary()), decoded.cast(pa.binary())], ["id", "ids", "decoded"])
 
     found = placed.drop("words").groupBy("block").cogroup(coded.groupBy("own_block")).applyInArrow(put_together, f"id {id_type}, ids binary, decoded binary")
     return found.withColumnRenamed("id", id_col)
