@@ -7,7 +7,7 @@ same tokens as merging pair by pair, since a merge only makes room for merges of
 puts the binary pieces of the tokens side by side.
 
 Each different word is encoded once for many blocks of texts. Texts are kept as places in their
-block's list of words meanwhile, so no row per word of a text is ever shuffled.
+block's list of words meanwhile, and these lists travel whole for each range of hashes, so no row per word is ever shuffled.
 """
 
 from __future__ import annotations
@@ -144,6 +144,14 @@ def pattern_words(texts: pa.Array) -> Words:
     return Words(data, start, end, span_hashes(data, start, end), np.searchsorted(start, offsets))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.astype(np.int32).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 4 * size, "zstd", asbytes=True), np.int32)
+
+
 def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
     """Per row of docs: its id, ids (little-endian unsigned 32-bit numbers) and decoded, the bytes that these ids give.
 
@@ -156,6 +164,8 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     docs = texts_of(docs, id_col, text_col)
     id_type = docs.schema["id"].dataType.simpleString()
 
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -163,34 +173,43 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 if not piece.num_rows:
                     continue
                 words = pattern_words(piece.column("text"))
-                _, where, inverse = distinct(words.hash)
+                hashes, where, inverse = distinct(words.hash)
                 common = np.argsort(-np.bincount(inverse, minlength=len(where)), kind="stable")  # frequent words get small numbers, which take less room
                 number = np.empty(len(where), np.int32)
                 number[common] = np.arange(len(where))
-                data, at = words.data.tobytes(), where[common]
+                part = (hashes[common] % np.uint64(ranges)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                data, at = words.data.tobytes(), where[common][order]
                 own = pa.array([data[s:e] for s, e in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)], pa.binary()).cast(pa.string())
+                parts, first = np.unique(part[order], return_index=True)
+                lists = pa.StructArray.from_arrays([pa.array(parts.astype(np.int64) + ranges * (block >> 41)), pa.ListArray.from_arrays(pa.array([*first, len(own)], pa.int32()), own)], ["part", "words"])
+                on_first = pa.array([0] + [len(lists)] * len(piece), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("id"), pa.array(np.full(len(piece), block)), pa.array([pa.compress(number[inverse[s:e]].tobytes(), "zstd", asbytes=True) for s, e in zip(words.first, words.first[1:], strict=False)]), pa.array(words.counts),
-                     pa.ListArray.from_arrays(pa.array([0] + [len(own)] * len(piece), pa.int32()), own)], ["id", "block", "places", "n_words", "words"])
+                    [piece.column("id"), pa.array(np.full(len(piece), block)), pa.array([packed(number[inverse[s:e]]) for s, e in zip(words.first, words.first[1:], strict=False)]), pa.array(words.counts),
+                     pa.array([packed(order.astype(np.int32))] + [None] * (len(piece) - 1), pa.binary()), pa.array([len(order)] * len(piece)), pa.ListArray.from_arrays(on_first, lists)],
+                    ["id", "block", "places", "n_words", "word_order", "n_own", "asked"])
                 block += 1
 
-    placed = saved(docs.mapInArrow(blocks, f"id {id_type}, block long, places binary, n_words long, words array<string>"), "word-places")
-    own = placed.where(F.size("words") > 0).select("block", F.posexplode("words").alias("place", "word"))
-    # a word meets at most the blocks of 512 tasks in one row
-    each = own.groupBy("word", F.shiftright("block", 41).alias("part")).agg(F.collect_list(F.struct("block", "place")).alias("at"))
-    coded = each.select("at", encoder.encode(F.col("word")).alias("tokens")).select(F.explode("at").alias("at"), "tokens").select(F.col("at.block").alias("own_block"), "at.place", "tokens")
+    placed = saved(docs.mapInArrow(blocks, f"id {id_type}, block long, places binary, n_words long, word_order binary, n_own long, asked array<struct<part:long,words:array<string>>>"), "word-places")
+    # a range of hashes holds words of at most 512 tasks; all that is grouped here lies in one task already
+    asked = placed.where(F.size("asked") > 0).select("block", F.inline("asked")).repartition("part")
+    each = asked.select("part", "block", F.posexplode("words").alias("place", "word")).groupBy("part", "word").agg(F.collect_list(F.struct("block", "place")).alias("at"))
+    tokens = each.select("part", "at", encoder.encode(F.col("word")).alias("tokens")).select("part", "tokens", F.inline("at"))
+    coded = tokens.groupBy("part", F.col("block").alias("own_block")).agg(F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"].alias("tokens"))
 
     def put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
-        tokens = words["tokens"].take(pa.array(np.argsort(np.asarray(words["place"])))).to_pylist()
+        tokens = words.sort_by("part")["tokens"].combine_chunks().flatten().to_pylist()
+        order = next(unpacked(o, n) for o, n in zip(texts["word_order"].to_pylist(), texts["n_own"].to_pylist(), strict=True) if o is not None)
         numbers = pa.array([(np.frombuffer(t.encode("utf-16-le"), "<u2").astype("<u4") - FIRST).tobytes() for t in tokens], pa.large_binary())
+        numbers = numbers.take(pa.array(np.argsort(order)))
         n_words = np.asarray(texts["n_words"])
-        places = b"".join(pa.decompress(p, 4 * n, "zstd", asbytes=True) for p, n in zip(texts["places"].to_pylist(), n_words.tolist(), strict=True))
-        ids = _side_by_side(numbers.take(pa.array(np.frombuffer(places, np.int32))), np.concatenate([[0], np.cumsum(n_words)]))
+        places = np.concatenate([unpacked(p, n) for p, n in zip(texts["places"].to_pylist(), n_words.tolist(), strict=True)])
+        ids = _side_by_side(numbers.take(pa.array(places)), np.concatenate([[0], np.cumsum(n_words)]))
         ends = np.frombuffer(ids.buffers()[1], np.int64) // 4
         decoded = decode(np.frombuffer(ids.buffers()[2] or b"", "<u4"), ends, entries.value)
         return pa.table([texts["id"], ids.cast(pa.binary()), decoded.cast(pa.binary())], ["id", "ids", "decoded"])
 
-    found = placed.drop("words").groupBy("block").cogroup(coded.groupBy("own_block")).applyInArrow(put_together, f"id {id_type}, ids binary, decoded binary")
+    found = placed.drop("asked").groupBy("block").cogroup(coded.groupBy("own_block")).applyInArrow(put_together, f"id {id_type}, ids binary, decoded binary")
     return found.withColumnRenamed("id", id_col)
 
 
