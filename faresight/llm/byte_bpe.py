@@ -37,7 +37,7 @@ FIRST = 0x100
 BREAK = "\ue000"
 BUCKETS = 1 << 16
 STEP = 64
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -188,6 +188,8 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     [piece.column("id"), pa.array(np.full(len(piece), block)), pa.array([packed(number[inverse[s:e]]) for s, e in zip(words.first, words.first[1:], strict=False)]), pa.array(words.counts),
                      pa.array([packed(order.astype(np.int32))] + [None] * (len(piece) - 1), pa.binary()), pa.array([len(order)] * len(piece)), pa.ListArray.from_arrays(on_first, lists)],
                     ["id", "block", "places", "n_words", "word_order", "n_own", "asked"])
+                del words, hashes, where, inverse, data, own, lists
+                pa.default_memory_pool().release_unused()
                 block += 1
 
     placed = saved(docs.mapInArrow(blocks, f"id {id_type}, block long, places binary, n_words long, word_order binary, n_own long, asked array<struct<part:long,words:array<string>>>"), "word-places")
