@@ -76,7 +76,7 @@ def _empty_ride() -> Column:
 
 
 # Text fields are first read as they stand, to tell text from numbers and objects.
-_RAW_RIDE = ", ".join(f"{f.name} {'variant' if f.dataType.typeName() == 'string' else f.dataType.simpleString()}"
+_RAW_RIDE = ", ".join(f"{f.name}:{'variant' if f.dataType.typeName() == 'string' else f.dataType.simpleString()}"
                       for f in RIDE_SCHEMA.fields)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -94,8 +94,9 @@ def ride_fields(c: Column | str) -> Column:
 
     Every field of a line that is not a JSON object is NULL.
     """
-    line = F.when(F.rtrim(_col(c)).endswith("}"), _col(c))
-    return F.element_at(F.transform(F.array(F.from_json(line, _RAW_RIDE, _STRICT_JSON)), lambda ride: F.struct(
+    # read as the first of two elements of an array, so that a line with more than one object in it is told apart
+    read = F.from_json(F.concat(F.lit("["), _col(c), F.lit(",{}]")), f"array<struct<{_RAW_RIDE}>>", _STRICT_JSON)
+    return F.element_at(F.transform(F.when(F.size(read) == 2, read), lambda ride: F.struct(
         *[_of_its_type(ride[f.name], f.dataType.typeName()).alias(f.name) for f in RIDE_SCHEMA.fields])), 1)
 
 

@@ -56,3 +56,13 @@ def test_decode_ride_takes_only_values_of_the_right_json_type(spark):
     df = spark.createDataFrame([(k, v) for k, v in enumerate(lines + broken)], "k int, value string")
     rows = df.select("k", decode_ride("value").alias("r")).orderBy("k").select("r.*").collect()
     assert [tuple(r) for r in rows] == [(None, 7, None, 9.5, None)] * 5 + [(None,) * 5] * 2
+
+
+def test_decode_ride_reads_an_object_with_white_space_around_it_and_nothing_else(spark):
+    # Made-up feed lines with something before or after the object.
+    ride = '{"trip_id": "a", "distance_km": 2.5}'
+    good = [ride, ride + "\t", ride + "\r\n", " " + ride + " "]
+    bad = [ride + " x}", ride + ride, ride + "," + ride, ride + "]", ride + "],[", "[" + ride + "]", ride[:-1], "," + ride, ride + ","]
+    df = spark.createDataFrame([(k, v) for k, v in enumerate(good + bad)], "k int, value string")
+    rows = df.select("k", decode_ride("value").alias("r")).orderBy("k").select("r.trip_id", "r.distance_km").collect()
+    assert [tuple(r) for r in rows] == [("a", 2.5)] * len(good) + [(None, None)] * len(bad)
