@@ -10,19 +10,21 @@ generation on tables and streams, with no vector column in the hot path.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faresight.operators.moments import moments
+
 FARE_MODEL = "fare_by_distance"
 TREND_MODEL = "fare_trend_by_time"
 FARE_FEATURES = ("distance_km",)
@@ -104,28 +106,42 @@ def fit_linear(rows: DataFrame, features: tuple[str, ...], label: str,
                name: str = FARE_MODEL) -> FitResult:
     """Fit on the rows whose features and label are all non-NULL.
 
-    MLlib's normal-equation solver needs one distributed pass (a tree aggregate
-    of the normal-equation sums); the report costs one more. Both passes read
-    only the feature and label columns, kept for the duration of the fit.
+    A line (one feature) takes one pass: the rows are summed up, and MLlib fits two points that
+    have the same least-squares line. With more features MLlib reads the rows twice, for the fit and for its report, so
+    give it a small or stored table.
     """
     usable = rows.select(*[F.col(c).cast("double").alias(c) for c in (*features, label)])
-    # Only the numeric columns are kept while the fit and its report make their
-    # passes, so the input is read and parsed once; released right after.
-    usable = usable.dropna(subset=[*features, label]).persist(StorageLevel.MEMORY_AND_DISK)
+    usable = usable.dropna(subset=[*features, label])
     try:
-        pipeline = training_pipeline(features, label).fit(usable)
-        summary = pipeline.stages[-1].summary
-        num_rows = int(summary.numInstances)
-        rmse, r2 = float(summary.rootMeanSquaredError), float(summary.r2)
+        if len(features) == 1:
+            sums = usable.agg(moments(features[0], label).alias("m")).select("m.*").first()
+            points, num_rows = _two_points(sums), sums["n"]
+            pipeline = training_pipeline(features, label).fit(rows.sparkSession.createDataFrame(points, [features[0], label]))
+            slope = float(pipeline.stages[-1].coefficients[0])
+            error = max(0.0, sums["yy"] - 2 * slope * sums["xy"] + slope * slope * sums["xx"])
+            rmse, r2 = math.sqrt(error / num_rows), 1 - error / sums["yy"] if sums["yy"] else math.nan
+        else:
+            pipeline = training_pipeline(features, label).fit(usable)
+            summary = pipeline.stages[-1].summary
+            num_rows = int(summary.numInstances)
+            rmse, r2 = float(summary.rootMeanSquaredError), float(summary.r2)
     except Exception as exc:
         raise ModelError(f"cannot fit {name}: {exc}") from exc
-    finally:
-        usable.unpersist()
     return FitResult(pipeline=pipeline,
                      model=LinearModel.from_pipeline(pipeline, name=name, label_name=label),
                      num_rows=num_rows, rmse=rmse, r2=r2)
 
 
+def _two_points(sums: Row) -> list[tuple[float, float]]:
+    """Two points with the mean and the least-squares line of all rows that went into the sums."""
+    if not sums["n"]:
+        raise ModelError("no row has every feature and the label")
+    wide = sums["max_x"] > sums["min_x"]
+    dx = math.sqrt(sums["xx"] / sums["n"]) if wide else 0.0
+    dy = sums["xy"] / sums["xx"] * dx if wide else 0.0
+    return [(sums["mean_x"] + sign * dx, sums["mean_y"] + sign * dy) for sign in (-1, 1)]
+
+
 # A model location is a folder of versions; each store adds one and the newest
 # is the one served, so storing never deletes what is already there.
 _VERSION_PREFIX = "version-"
@@ -233,3 +249,12 @@ def newest_model(models: DataFrame, name: str) -> LinearModel:
     if not rows:
         raise ModelError(f"no stored model named {name}")
     return _from_row(rows[0])
+
+
+def add_version(models: DataFrame, path: str, model: LinearModel) -> None:
+    """Add a version to the table of stored models at ``path``; ``models`` is what the table holds."""
+    last = models.agg(F.max("model_id")).first()[0] or 0
+    row = (last + 1, model.name, model.version, list(model.feature_names), model.label_name, list(model.coefficients), model.intercept)
+    added = models.sparkSession.createDataFrame([row], "model_id bigint, model_name string, version int, feature_names array<string>, label_name string, "
+                                                "coefficients array<double>, intercept double").withColumn("trained_at", F.current_timestamp())
+    added.select(*(F.col(f.name).cast(f.dataType) for f in models.schema)).write.mode("append").parquet(path)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faresight.functions.parsing import RIDE_FIELDS, decode_ride, parse_decimal
+from faresight.functions.parsing import RIDE_FIELDS, decode_ride, parse_decimal, ride_fields
+from faresight.operators.joins import join_small
 
 HISTORY_COLUMNS = ("trip_id", "driver_id", "distance_km", "fare_amount", "timestamp")
 
@@ -37,3 +38,19 @@ def unscorable_lines(lines: DataFrame, value: str = "value",
     reason = F.when(nothing, F.lit("unreadable")).otherwise(F.lit("no_distance"))
     return (lines.where(ride["distance_km"].isNull())
             .select(*keep, value, reason.alias("reason")))
+
+
+def repeated_lines(feed: DataFrame) -> DataFrame:
+    """Each delivery of a line after its first, with the line and batch of the first.
+
+    Lines are the same if their text is, byte for byte. Deliveries go by batch, then line. The lines delivered
+    more than once are few; they are found by a digest, combined before any shuffle, and
+    joined back without moving the feed, so a text that fills much of the feed is no one task's work.
+    trip_id tells repeated rides from repeated junk.
+    """
+    lines = feed.select("line_id", "batch_id", "value", F.unhex(F.sha2("value", 256)).alias("digest"))
+    deliveries = lines.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("batch_id", "line_id")).alias("first"))
+    repeated = join_small(lines, deliveries.where("n > 1").select("digest", "first"), "digest", row_limit=500_000)
+    return (repeated.where(F.struct("batch_id", "line_id") != F.col("first"))
+            .select("line_id", "batch_id", F.col("first.line_id").alias("first_line_id"), F.col("first.batch_id").alias("first_batch_id"),
+                    ride_fields("value")["trip_id"].alias("trip_id")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faresight.operators.models import newest_versions
 from faresight.plans import sql_parts as P
-from faresight.operators.quality import invalid_history, unscorable_lines
+from faresight.operators.quality import invalid_history, repeated_lines, unscorable_lines
 from faresight.operators.rides import cast_measures, decode_feed, feed_rides, with_event_time
 from faresight.session import use_utc, work_dir
 from faresight.sources.exports import history_to_json_lines, write_json_lines
@@ -69,6 +69,11 @@ def model_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "coefficients", "intercept")
 
 
+def feed_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines delivered more than once: each later delivery with the first one."""
+    return repeated_lines(read_table(spark, tables_dir, FEED))
+
+
 # --- the same results restated in DuckDB SQL over the tables, for tests ------------
 
 CAST_MEASURES_SQL = f"""
@@ -110,3 +115,11 @@ WITH {P.FEED_PARSED}
 SELECT line_id, struct_pack(trip_id := trip_id, driver_id := driver_id, distance_km := distance_km,
                             fare_amount := fare_amount, timestamp := timestamp) AS ride
 FROM feed_parsed"""
+
+FEED_DUPLICATE_LINES_SQL = f"""
+WITH {P.FEED_PARSED},
+deliveries AS (
+    SELECT line_id, batch_id, trip_id, first_value(line_id) OVER same AS first_line_id,
+           first_value(batch_id) OVER same AS first_batch_id, row_number() OVER same AS k
+    FROM feed_parsed WINDOW same AS (PARTITION BY value ORDER BY batch_id, line_id))
+SELECT line_id, batch_id, first_line_id, first_batch_id, trip_id FROM deliveries WHERE k > 1"""
