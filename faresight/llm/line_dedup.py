@@ -61,7 +61,7 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     text = F.col("row").getField(text_col)
     same = F.col("row").getField(id_col).eqNullSafe(F.col("own_id")) & (F.xxhash64(text) == F.col("text_hash"))
-    joined = rows.join(bitmaps, same, "left")
+    joined = rows.join(bitmaps.hint("merge"), same, "left")  # the bitmaps grow with the documents: the same plan at every size
     kept = F.array_join(F.flatten(F.transform("keep_runs", lambda r: F.slice(_lines(text), r["start"] + 1, r["length"]))), "\n")
     return joined.select(
         "row", (F.octet_length(F.coalesce(text, F.lit(""))) - F.octet_length(F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
