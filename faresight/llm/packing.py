@@ -9,6 +9,7 @@ which batches are drawn.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,12 @@ class WordIds:
         return out, first
 
 
+@lru_cache(1)
+def word_ids(spec: str) -> WordIds:
+    """Kept by a worker for its next tasks."""
+    return WordIds(spec)
+
+
 def binary_cuts(tokens: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pieces of documents of the given sizes: document number, start and length of each."""
     bits = [most >> k for k in range(most.bit_length())]
@@ -83,7 +90,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabu
     spec = docs.sparkSession.sparkContext.broadcast(read_tokenizer(vocabulary or tokenizer_path(VOCABULARY)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordIds(spec.value)
+        encode = word_ids(spec.value)
         for batch in batches:
             for piece in pieces(batch, "text"):
                 ids, first = encode(piece.column("text"), end)
