@@ -2,21 +2,24 @@
 
     python -m faresight JOB TABLES_DIR OUT_DIR [--master local[8]]
     python -m faresight --list
+
+or run the live service, see ``python -m faresight serve --help``.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
-from faresight.plans import fare, ingest, live, trend
+from faresight.plans import fare, ingest, live, service, trend, upkeep
 from faresight.session import build_session
 
 
 def jobs() -> dict:
     """Every ``(spark, tables_dir)`` job of the plans, by function name."""
     found = {}
-    for module in (ingest, fare, trend, live):
+    for module in (ingest, fare, trend, live, service, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (not name.startswith("_") and fn.__module__ == module.__name__
@@ -26,6 +29,9 @@ def jobs() -> dict:
 
 
 def main() -> None:
+    if sys.argv[1:2] == ["serve"]:
+        service.main(sys.argv[2:])
+        return
     parser = argparse.ArgumentParser(prog="faresight", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

@@ -28,7 +28,7 @@ from faresight.sources.exports import history_to_json_lines, write_json_lines
 from faresight.sources.feed_files import read_batch_files, read_line_files, write_batch_files
 from faresight.sources.tables import FEED, HISTORY, MODELS, read_table
 from faresight.streaming import live, replay
-from faresight.streaming.sinks import read_sink, run_until_done, start_append
+from faresight.streaming.sinks import read_sink, run_until_done, start_append, watch
 
 log = logging.getLogger(__name__)
 
@@ -106,17 +106,6 @@ def _report(spark: SparkSession, fitted: M.FitResult | None, path: str | None) -
         M.report_frame(spark, [fitted]).write.mode("append").parquet(path)
 
 
-def _await_all(queries: list[StreamingQuery]) -> None:
-    try:
-        for query in queries:
-            query.awaitTermination()
-            if query.exception() is not None:
-                raise query.exception()
-    finally:
-        for query in queries:  # if one fails, the others do not run on
-            query.stop()
-
-
 # --- helpers for jobs over a folder of tables -------------------------------------
 
 def _archive_feed(spark: SparkSession, tables_dir: str, text_only: bool = False,
@@ -154,7 +143,7 @@ def _scored_feed_stream(spark: SparkSession, tables_dir: str, model: M.LinearMod
     """Score the replayed feed live; lines without a usable distance go to a quarantine."""
     lines = read_batch_files(spark, _archive_feed(spark, tables_dir), files_per_trigger)
     base = work_dir(spark, name)
-    _await_all([
+    watch([
         start_append(live.score_fare_lines(lines, model, handle_invalid="skip"), f"{base}/sink",
                      f"{base}/checkpoint/scored", available_now=True),
         start_append(unscorable_lines(lines, keep=("line_id", "batch_id")), f"{base}/quarantine",
@@ -234,7 +223,7 @@ def fare_prediction_app(spark: SparkSession, tables_dir: str, model_path: str |
                               f"{base}/scored", f"{base}/checkpoint",
                               quarantine_path=f"{base}/quarantine", available_now=True,
                               report_path=f"{base}/report", handle_invalid="skip")
-    _await_all(queries)
+    watch(queries)
     return read_sink(spark, f"{base}/scored")
 
 
@@ -279,23 +268,27 @@ def _timed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_event_time(rides)
 
 
-def _replayed_feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The archived feed as a stream of whole batches, and the late cut-off of each batch."""
-    cutoffs = replay.materialized_watermarks(_timed_feed(spark, tables_dir))
+def ordered_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archived feed as a stream of whole batches in order."""
     path = _archive_feed(spark, tables_dir, batches_per_file=WINDOW_BATCHES_PER_FILE,
                          whole_batches=True)
-    return read_batch_files(spark, path, WINDOW_FILES_PER_TRIGGER), cutoffs
+    return read_batch_files(spark, path, WINDOW_FILES_PER_TRIGGER)
+
+
+def replayed_feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The archived feed as a stream of whole batches, and the late cut-off of each batch."""
+    return ordered_feed(spark, tables_dir), replay.materialized_watermarks(_timed_feed(spark, tables_dir))
 
 
 def stream_sliding_avg_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed 5-minute sliding windows of the feed under a 1-minute watermark."""
-    lines, cutoffs = _replayed_feed(spark, tables_dir)
+    lines, cutoffs = replayed_feed(spark, tables_dir)
     return _stream_to_sink(spark, live.windowed_fares(lines, cutoffs=cutoffs), "sliding-windows")
 
 
 def stream_tumbling_avg_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed 5-minute tumbling windows of the feed under a 1-minute watermark."""
-    lines, cutoffs = _replayed_feed(spark, tables_dir)
+    lines, cutoffs = replayed_feed(spark, tables_dir)
     windows = live.windowed_fares(lines, slide=None, cutoffs=cutoffs)
     return _stream_to_sink(spark, windows, "tumbling-windows")
 
@@ -303,14 +296,14 @@ def stream_tumbling_avg_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_trend_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed sliding windows of the feed scored with the stored history trend model."""
     model = _fitted_and_stored_trend_model(spark, tables_dir)
-    lines, cutoffs = _replayed_feed(spark, tables_dir)
+    lines, cutoffs = replayed_feed(spark, tables_dir)
     return _stream_to_sink(spark, live.score_trend_lines(lines, model, cutoffs=cutoffs), "trend-scoring")
 
 
 def stream_trend_scoring_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed sliding windows of the feed scored with the newest stored trend model."""
     model = M.newest_model(read_table(spark, tables_dir, MODELS), M.TREND_MODEL)
-    lines, cutoffs = _replayed_feed(spark, tables_dir)
+    lines, cutoffs = replayed_feed(spark, tables_dir)
     return _stream_to_sink(spark, live.score_trend_lines(lines, model, cutoffs=cutoffs),
                            "trend-scoring-stored")
 
@@ -319,11 +312,11 @@ def fare_trend_app(spark: SparkSession, tables_dir: str, model_path: str | None
                    ) -> DataFrame:
     """The whole trend job over the archived feed: train or reuse, then score closed windows."""
     base = work_dir(spark, "trend-app")
-    lines, cutoffs = _replayed_feed(spark, tables_dir)
+    lines, cutoffs = replayed_feed(spark, tables_dir)
     query, _ = run_trend_app(spark, read_table(spark, tables_dir, HISTORY), lines,
                              model_path or f"{base}/model", f"{base}/scored", f"{base}/checkpoint",
                              available_now=True, report_path=f"{base}/report", cutoffs=cutoffs)
-    _await_all([query])
+    watch([query])
     return read_sink(spark, f"{base}/scored")
 
 

@@ -42,6 +42,19 @@ def run_until_done(stream: DataFrame, path: str, checkpoint: str, fmt: str = "pa
         raise error
 
 
+def watch(queries: list[StreamingQuery], every_seconds: float = 1.0) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while any(query.isActive for query in queries):
+            for query in queries:
+                query.awaitTermination(every_seconds)
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def read_sink(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """The committed rows of a file sink (its log hides uncommitted files)."""
     reader = spark.read.format(fmt)
