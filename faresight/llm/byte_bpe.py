@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import base64
 import json
+import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresight.llm.tables import saved, texts_of
+from faresight.llm.tables import texts_of
 from faresight.llm.tokenizer_files import read_model, tokenizer_path
 from faresight.llm.words import Words, distinct, pieces, span_hashes
 
@@ -156,7 +158,8 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Per row of docs: its id, ids (little-endian unsigned 32-bit numbers) and decoded, the bytes that these ids give.
 
     Special tokens are ordinary text. A null or empty text has no ids. Rows with a null or repeated id are
-    encoded like others; other columns are ignored.
+    encoded like others; other columns are ignored. docs are read twice and must come in the same order both times, as a stored
+    table does; if they don't, the job fails.
     """
     ranks = read_ranks(read_model(vocabulary or tokenizer_path(VOCABULARY)))
     encoder = WordEncoder(docs.sparkSession, ranks)
@@ -166,7 +169,8 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch], ask: bool) -> Iterator[pa.RecordBatch]:
+        """The lists of different words of each block, or else the places of every text's words in these lists."""
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for piece in pieces(batch, "text", BLOCK_BYTES):
@@ -175,31 +179,36 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 words = pattern_words(piece.column("text"))
                 hashes, where, inverse = distinct(words.hash)
                 common = np.argsort(-np.bincount(inverse, minlength=len(where)), kind="stable")  # frequent words get small numbers, which take less room
-                number = np.empty(len(where), np.int32)
-                number[common] = np.arange(len(where))
-                part = (hashes[common] % np.uint64(ranges)).astype(np.int32)
+                part = (hashes[common] % np.uint64(ranges)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
-                data, at = words.data.tobytes(), where[common][order]
-                own = pa.array([data[s:e] for s, e in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)], pa.binary()).cast(pa.string())
-                parts, first = np.unique(part[order], return_index=True)
-                lists = pa.StructArray.from_arrays([pa.array(parts.astype(np.int64) + ranges * (block >> 41)), pa.ListArray.from_arrays(pa.array([*first, len(own)], pa.int32()), own)], ["part", "words"])
-                on_first = pa.array([0] + [len(lists)] * len(piece), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column("id"), pa.array(np.full(len(piece), block)), pa.array([packed(number[inverse[s:e]]) for s, e in zip(words.first, words.first[1:], strict=False)]), pa.array(words.counts),
-                     pa.array([packed(order.astype(np.int32))] + [None] * (len(piece) - 1), pa.binary()), pa.array([len(order)] * len(piece)), pa.ListArray.from_arrays(on_first, lists)],
-                    ["id", "block", "places", "n_words", "word_order", "n_own", "asked"])
-                del words, hashes, where, inverse, data, own, lists
+                seal = zlib.crc32(hashes[common][order].tobytes())
+                if ask:
+                    data, at = words.data.tobytes(), where[common][order]
+                    own = pa.array([data[s:e] for s, e in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)], pa.binary()).cast(pa.string())
+                    parts, first = np.unique(part[order], return_index=True)
+                    lists = pa.ListArray.from_arrays(pa.array([*first, len(own)], pa.int32()), own)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(parts), block)), pa.array(np.full(len(parts), seal)), pa.array(parts + ranges * (block >> 41)), lists], ["block", "seal", "part", "words"])
+                else:
+                    number = np.empty(len(where), np.int32)
+                    number[common] = np.arange(len(where))
+                    places = pa.array([packed(number[inverse[s:e]]) for s, e in zip(words.first, words.first[1:], strict=False)])
+                    yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(np.full(len(piece), block)), pa.array(np.full(len(piece), seal)), places, pa.array(words.counts),
+                                                      pa.array([packed(order)] + [None] * (len(piece) - 1), pa.binary()), pa.array([len(order)] * len(piece))],
+                                                     ["id", "block", "seal", "places", "n_words", "word_order", "n_own"])
+                del words, hashes, where, inverse
                 pa.default_memory_pool().release_unused()
                 block += 1
 
-    placed = saved(docs.mapInArrow(blocks, f"id {id_type}, block long, places binary, n_words long, word_order binary, n_own long, asked array<struct<part:long,words:array<string>>>"), "word-places")
+    asked = docs.mapInArrow(partial(blocks, ask=True), "block long, seal long, part long, words array<string>").repartition("part")
+    placed = docs.mapInArrow(partial(blocks, ask=False), f"id {id_type}, block long, seal long, places binary, n_words long, word_order binary, n_own long")
     # a range of hashes holds words of at most 512 tasks; all that is grouped here lies in one task already
-    asked = placed.where(F.size("asked") > 0).select("block", F.inline("asked")).repartition("part")
-    each = asked.select("part", "block", F.posexplode("words").alias("place", "word")).groupBy("part", "word").agg(F.collect_list(F.struct("block", "place")).alias("at"))
+    each = asked.select("part", "block", "seal", F.posexplode("words").alias("place", "word")).groupBy("part", "word").agg(F.collect_list(F.struct("block", "seal", "place")).alias("at"))
     tokens = each.select("part", "at", encoder.encode(F.col("word")).alias("tokens")).select("part", "tokens", F.inline("at"))
-    coded = tokens.groupBy("part", F.col("block").alias("own_block")).agg(F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"].alias("tokens"))
+    coded = tokens.groupBy("part", F.col("block").alias("own_block"), F.col("seal").alias("own_seal")).agg(F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"].alias("tokens"))
 
     def put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
+        if len(pc.unique(pa.chunked_array([*texts["seal"].chunks, *words["own_seal"].chunks]))) != 1:
+            raise ValueError("the documents did not come in the same order when read again; store them first")
         tokens = words.sort_by("part")["tokens"].combine_chunks().flatten().to_pylist()
         order = next(unpacked(o, n) for o, n in zip(texts["word_order"].to_pylist(), texts["n_own"].to_pylist(), strict=True) if o is not None)
         numbers = pa.array([(np.frombuffer(t.encode("utf-16-le"), "<u2").astype("<u4") - FIRST).tobytes() for t in tokens], pa.large_binary())
@@ -211,7 +220,7 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         decoded = decode(np.frombuffer(ids.buffers()[2] or b"", "<u4"), ends, entries.value)
         return pa.table([texts["id"], ids.cast(pa.binary()), decoded.cast(pa.binary())], ["id", "ids", "decoded"])
 
-    found = placed.drop("asked").groupBy("block").cogroup(coded.groupBy("own_block")).applyInArrow(put_together, f"id {id_type}, ids binary, decoded binary")
+    found = placed.groupBy("block").cogroup(coded.groupBy("own_block")).applyInArrow(put_together, f"id {id_type}, ids binary, decoded binary")
     return found.withColumnRenamed("id", id_col)
 
 

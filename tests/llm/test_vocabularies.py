@@ -82,3 +82,9 @@ def test_byte_level_ids_equal_the_library_and_decode_to_the_text(spark):
     first = code_digests(encode_texts(documents(spark, ["a b"]))).first()
     assert first["n_tokens"] == 2 and first["decoded_sha256"] == hashlib.sha256(b"a b").hexdigest()
     assert encode_texts(empty(spark)).count() == 0
+
+
+def test_tables_without_a_word(spark):
+    nothing = documents(spark, [None, ""])
+    assert sorted(tuple(r) for r in code_digests(encode_texts(nothing)).collect()) == [(k, 0, hashlib.sha256().hexdigest(), hashlib.sha256().hexdigest()) for k in (0, 1)]
+    assert sorted(tuple(r)[1:] for r in align_tokens(nothing).collect()) == [(0, 0, 0, 0, 0, 0, "")] * 2
