@@ -368,7 +368,8 @@ def stream_watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_window_emission_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each emitted sliding window, the batch after which the watermark closed it."""
-    return replay.replay_emission_batches(_timed_feed(spark, tables_dir))
+    windows = stream_sliding_avg_fare(spark, tables_dir)
+    return replay.closing_batches(windows, _timed_feed(spark, tables_dir))
 
 
 # --- the same results restated in DuckDB SQL over the tables, for tests ------------

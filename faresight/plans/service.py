@@ -86,7 +86,7 @@ def fare_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit = fit_fare_model(read_table(spark, tables_dir, HISTORY))
     alerts = fare_alerts(ordered_feed(spark, tables_dir), fit.model, ALERT_ERRORS * fit.rmse)
     base = work_dir(spark, "fare-alerts")
-    run_until_done(alerts, f"{base}/sink", f"{base}/checkpoint")
+    run_until_done(alerts, f"{base}/sink", f"{base}/checkpoint", state_partitions=2)
     return read_sink(spark, f"{base}/sink", schema=alerts.schema)
 
 

@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+# Windows and alerted trips are few however many rides there are, and every part of
+# the state costs each micro-batch a task.
+STATE_PARTITIONS = 8
+
+
 def start_append(stream: DataFrame, path: str | None, checkpoint: str, fmt: str = "parquet",
                  available_now: bool = False, processing_time: str | None = None,
-                 query_name: str | None = None, options: dict[str, str] | None = None
-                 ) -> StreamingQuery:
+                 query_name: str | None = None, options: dict[str, str] | None = None,
+                 state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Start ``stream`` in append mode to a folder (or ``console``).
 
     The checkpoint records committed micro-batches, so a restart over the same
     checkpoint and sink neither loses nor repeats rows; the file sink's own log
-    keeps half-written batches invisible to readers.
+    keeps half-written batches invisible to readers. The first start of a checkpoint
+    fixes the number of parts in which a stateful stream keeps its state.
     """
     writer = (stream.writeStream.outputMode("append").format(fmt)
               .option("checkpointLocation", checkpoint))
@@ -30,12 +36,20 @@ def start_append(stream: DataFrame, path: str | None, checkpoint: str, fmt: str
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    conf, shuffles = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(shuffles)
+    conf.set(shuffles, state_partitions)  # a query keeps the settings that it was started with
+    try:
+        return writer.start()
+    finally:
+        conf.set(shuffles, before)
 
 
-def run_until_done(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
+def run_until_done(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                   state_partitions: int = STATE_PARTITIONS) -> None:
     """Process everything available now, then stop; raises if the query fails."""
-    query = start_append(stream, path, checkpoint, fmt=fmt, available_now=True)
+    query = start_append(stream, path, checkpoint, fmt=fmt, available_now=True,
+                         state_partitions=state_partitions)
     query.awaitTermination()
     error = query.exception()
     if error is not None:

@@ -12,6 +12,7 @@ from faresight.operators.rides import feed_rides, with_event_time
 from faresight.sources.feed_files import read_batch_files, write_batch_files
 from faresight.streaming import live, replay
 from faresight.streaming.sinks import read_sink, run_until_done
+from tests.expected_windows import replay_window_means
 from tests.rows import (
     DAY,
     LATE_DATA_BATCHES,
@@ -46,7 +47,7 @@ def test_live_windows_drop_late_rides_and_emit_closed_windows(spark, scratch):
 def test_replay_equals_live_windows_on_the_late_data_scenario(spark):
     feed = feed_frame(spark, LATE_DATA_BATCHES)
     rides = with_event_time(feed_rides(feed, keep=["line_id", "batch_id"]))
-    assert _window_means(replay.replay_window_means(rides).collect()) == LATE_DATA_EXPECTED
+    assert _window_means(replay_window_means(rides).collect()) == LATE_DATA_EXPECTED
 
 
 def test_restart_from_checkpoint_emits_each_window_once(spark, scratch):
@@ -77,7 +78,7 @@ def test_replay_matches_live_stream_on_a_random_feed(spark, scratch):
     write_batch_files(feed, f"{scratch}/archive")
     live_rows = _run_windows(spark, f"{scratch}/archive", scratch)
     rides = with_event_time(feed_rides(feed, keep=["line_id", "batch_id"]))
-    replayed = replay.replay_window_means(rides).collect()
+    replayed = replay_window_means(rides).collect()
     assert {(_minutes(r["window_end"]), round(r["avg_fare"], 9)) for r in live_rows} == \
         {(_minutes(r["window_end"]), round(r["avg_fare"], 9)) for r in replayed}
 
@@ -182,7 +183,7 @@ def test_a_restart_closes_windows_one_batch_earlier(spark, scratch):
     write_batch_files(feed.where(F.col("batch_id") > 1), archive, append=True)
     restarted = _window_means(_run_windows(spark, archive, f"{scratch}/b"))
     rides = with_event_time(feed_rides(feed, keep=["line_id", "batch_id"]))
-    assert whole == _window_means(replay.replay_window_means(rides).collect())
+    assert whole == _window_means(replay_window_means(rides).collect())
     assert whole[5] == pytest.approx(20.0)
     assert restarted[5] == pytest.approx(10.0)
     assert {k: v for k, v in whole.items() if k != 5} == {k: v for k, v in restarted.items() if k != 5}
@@ -209,7 +210,7 @@ def test_a_planned_stop_keeps_windows_open_for_the_next_run(spark):
     rides = with_event_time(feed_rides(feed, keep=["line_id", "batch_id"]))
     model = LinearModel(("hour_of_day", "minute_of_hour"), (0.0, 0.0), 1.0)
     rows = restarted_trend_windows(spark, feed, model, replay.materialized_watermarks(rides), 1).collect()
-    whole = _window_means(replay.replay_window_means(rides).collect())
+    whole = _window_means(replay_window_means(rides).collect())
     assert len(rows) == len(whole) and _window_means(rows) == whole
     assert whole[5] == pytest.approx(20.0)
     assert spark.conf.get(NO_DATA_BATCHES) == "true"
