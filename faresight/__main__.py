@@ -12,14 +12,14 @@ import argparse
 import inspect
 import sys
 
-from faresight.plans import fare, ingest, live, service, trend, upkeep
+from faresight.plans import drivers, fare, ingest, live, service, trend, upkeep
 from faresight.session import build_session
 
 
 def jobs() -> dict:
     """Every ``(spark, tables_dir)`` job of the plans, by function name."""
     found = {}
-    for module in (ingest, fare, trend, live, service, upkeep):
+    for module in (drivers, ingest, fare, trend, live, service, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (not name.startswith("_") and fn.__module__ == module.__name__
