@@ -31,6 +31,7 @@ FARE_FEATURES = ("distance_km",)
 FARE_LABEL = "fare_amount"
 TREND_FEATURES = ("hour_of_day", "minute_of_hour")
 TREND_LABEL = "avg_fare"
+TIME_ENCODINGS = {"plain": TREND_FEATURES, "cyclical": ("hour_sin", "hour_cos", "minute_sin", "minute_cos")}
 
 
 class ModelError(RuntimeError):

@@ -7,6 +7,8 @@ mean ignores NULL fares (NULL when all are NULL).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +83,13 @@ def sliding_assignments(rides: DataFrame, time_col: str = "event_time", size: st
             .drop("window"))
 
 
+def cycle_features(start: Column | str = "window_start") -> dict[str, Column]:
+    """Hour and minute as places on a circle, so that 23:55 lies next to 00:00."""
+    hour, minute = hour_of_day(start) * (2 * math.pi / 24), minute_of_hour(start) * (2 * math.pi / 60)
+    return {"hour_sin": F.sin(hour), "hour_cos": F.cos(hour), "minute_sin": F.sin(minute), "minute_cos": F.cos(minute)}
+
+
 def with_time_features(windows: DataFrame, start: str = "window_start") -> DataFrame:
-    """Add hour_of_day and minute_of_hour of the window start (session zone)."""
+    """Add the time of day of the window start (session zone) in each form that a trend model may take."""
     return windows.withColumns({"hour_of_day": hour_of_day(start),
-                                "minute_of_hour": minute_of_hour(start)})
+                                "minute_of_hour": minute_of_hour(start), **cycle_features(start)})

@@ -28,6 +28,7 @@ from faresight.sources.exports import history_to_json_lines, write_json_lines
 from faresight.sources.feed_files import read_batch_files, read_line_files, write_batch_files
 from faresight.sources.tables import FEED, HISTORY, MODELS, read_table
 from faresight.streaming import live, replay
+from faresight.streaming.corrections import corrected_windows, late_rides
 from faresight.streaming.sinks import read_sink, run_until_done, start_append, watch
 
 log = logging.getLogger(__name__)
@@ -372,6 +373,20 @@ def stream_window_emission_batch(spark: SparkSession, tables_dir: str) -> DataFr
     return replay.closing_batches(windows, _timed_feed(spark, tables_dir))
 
 
+def late_fare_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each closed sliding window that missed late rides, with its live and its complete mean fare.
+
+    One stream publishes the windows, another keeps the late rides; the corrections are a table of their own.
+    """
+    lines, cutoffs = replayed_feed(spark, tables_dir)
+    base = work_dir(spark, "late-fares")
+    streams = {"windows": live.windowed_fares(lines, cutoffs=cutoffs, with_count=True), "late": late_rides(lines, cutoffs)}
+    watch([start_append(stream, f"{base}/{name}", f"{base}/checkpoint/{name}", available_now=True) for name, stream in streams.items()])
+    windows, late = (read_sink(spark, f"{base}/{name}", schema=stream.schema) for name, stream in streams.items())
+    corrected_windows(late, windows).write.parquet(f"{base}/corrections")
+    return spark.read.parquet(f"{base}/corrections")
+
+
 # --- the same results restated in DuckDB SQL over the tables, for tests ------------
 
 _COUNTED_SLIDING = f"""
@@ -440,3 +455,13 @@ SELECT line_id, batch_id, trip_id, driver_id, distance_km, fare_amount, timestam
 FROM feed_parsed"""
 
 STREAM_LINE_SOURCE_SQL = "SELECT value FROM ride_feed"
+
+LATE_FARE_CORRECTIONS_SQL = f"""
+WITH {P.FEED_PARSED}, {P.FEED_MARKS},
+pairs AS (
+    SELECT f.fare_amount, time_bucket(INTERVAL 1 MINUTE, f.event_time) - to_minutes(i) AS window_start,
+           coalesce(time_bucket(INTERVAL 1 MINUTE, f.event_time) - to_minutes(i) + INTERVAL 5 MINUTE <= c.cutoff, FALSE) AS is_late
+    FROM feed_timed f JOIN feed_cutoffs c USING (batch_id), range(5) t(i) WHERE f.event_time IS NOT NULL)
+SELECT window_start, count(*) FILTER (is_late) AS late_rides, avg(fare_amount) FILTER (NOT is_late) AS live_avg_fare,
+       avg(fare_amount) AS corrected_avg_fare
+FROM pairs GROUP BY window_start HAVING count(*) FILTER (is_late) > 0"""

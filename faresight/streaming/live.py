@@ -40,7 +40,8 @@ def decoded_rides_with_time(lines: DataFrame, keep: tuple[str, ...] = ()) -> Dat
 
 
 def windowed_fares(lines: DataFrame, size: str = WINDOW, slide: str | None = SLIDE,
-                   delay: str = WATERMARK_DELAY, cutoffs: DataFrame | None = None) -> DataFrame:
+                   delay: str = WATERMARK_DELAY, cutoffs: DataFrame | None = None,
+                   with_count: bool = False) -> DataFrame:
     """Mean fare per event-time window under a watermark, in append mode.
 
     The watermark trails the greatest event time seen by ``delay``. A window is
@@ -51,6 +52,8 @@ def windowed_fares(lines: DataFrame, size: str = WINDOW, slide: str | None = SLI
     ``cutoffs`` (``batch_id``, ``late_cutoff``) says which windows were already
     closed for the rides of each batch, so that the result is that of one
     micro-batch per feed batch. No feed batch may be split over two micro-batches.
+
+    ``with_count`` adds ``num_fares``, the number of fares in each mean.
     """
     keep = () if cutoffs is None else ("batch_id",)
     rides = decoded_rides_with_time(lines, keep=keep).withWatermark("event_time", delay)
@@ -62,10 +65,11 @@ def windowed_fares(lines: DataFrame, size: str = WINDOW, slide: str | None = SLI
                             materialize=False)
         windows = (placed.select(window.alias("window"), "fare_amount", "late_cutoff")
                    .where(F.col("late_cutoff").isNull() | (F.col("window.end") > F.col("late_cutoff"))))
+    counts = {"num_fares": F.count("fare_amount")} if with_count else {}
     return (windows.groupBy("window")
-            .agg(F.avg("fare_amount").alias("avg_fare"))
+            .agg(F.avg("fare_amount").alias("avg_fare"), *(c.alias(name) for name, c in counts.items()))
             .select(F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), "avg_fare"))
+                    F.col("window.end").alias("window_end"), "avg_fare", *counts))
 
 
 def score_trend_lines(lines: DataFrame, model: LinearModel, size: str = WINDOW,
