@@ -46,8 +46,8 @@ COSINE = 0.5
 COVERED, COVERED_WITH_ANSWER = 0.8, 0.6
 ANSWER_WORDS = 5
 
-LEAST_WORDS = 5
-"""Shorter items are common phrases; they are found only where they stand out of their passage."""
+LEAST_WORDS, WHOLE_BELOW = 3, 5
+"""Items of fewer words than WHOLE_BELOW are found where all their words stand in a row; one or two words tell of no leak and match nothing."""
 
 HITS = 1 << 20
 """Looked-up words held at a time, about."""
@@ -141,6 +141,21 @@ def _add_rows(total: np.ndarray, number: np.ndarray, rows: np.ndarray) -> None:
         total[number[begin]] += np.add.reduceat(rows[order], begin, axis=0)
 
 
+def _add_product(total: np.ndarray, passage: np.ndarray, number: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> None:
+    """Add the transpose of the TF-IDF matrix of some passages times the matrix times the basis, from the passage and the number of every word."""
+    cell, times = np.unique(passage[number >= 0] * len(idf) + number[number >= 0], return_counts=True)
+    passage, number = np.divmod(cell, len(idf))
+    value = times * idf[number]
+    value = (value / (np.sqrt(np.bincount(passage, value**2))[passage] + 1e-9)).astype(np.float32)
+    # in slices of whole passages, so that the gathered rows stay small
+    begin = np.flatnonzero(np.concatenate([[True], passage[1:] != passage[:-1]])) if len(passage) else np.zeros(0, np.int64)
+    for a in range(0, len(begin), 1024):
+        low, high = begin[a], begin[a + 1024] if a + 1024 < len(begin) else len(passage)
+        own, weight = number[low:high], value[low:high, None]
+        image = np.add.reduceat(basis[own] * weight, begin[a : a + 1024] - low, axis=0)
+        _add_rows(total, own, np.repeat(image, np.diff(np.append(begin[a : a + 1024], high)), axis=0) * weight)
+
+
 def _row_batches(total: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The rows of total that are not zero, with their numbers."""
     used = np.flatnonzero(total.any(1))
@@ -164,17 +179,7 @@ def _passage_product(docs: DataFrame, items: Items, idf: np.ndarray, basis: np.n
                 begin = np.repeat(first[:-1], words.counts)
                 passage = begin + (step - begin) // LONG
                 number = items.numbers(words.hash)
-                cell, times = np.unique(passage[number >= 0] * len(idf) + number[number >= 0], return_counts=True)
-                passage, number = np.divmod(cell, len(idf))
-                value = times * idf[number]
-                value = (value / (np.sqrt(np.bincount(passage, value**2))[passage] + 1e-9)).astype(np.float32)
-                # in slices of whole passages, so that the gathered rows stay small
-                begin = np.flatnonzero(np.concatenate([[True], passage[1:] != passage[:-1]])) if len(passage) else np.zeros(0, np.int64)
-                for a in range(0, len(begin), 1024):
-                    low, high = begin[a], begin[a + 1024] if a + 1024 < len(begin) else len(passage)
-                    own, weight = number[low:high], value[low:high, None]
-                    image = np.add.reduceat(basis[own] * weight, begin[a : a + 1024] - low, axis=0)
-                    _add_rows(total, own, np.repeat(image, np.diff(np.append(begin[a : a + 1024], high)), axis=0) * weight)
+                _add_product(total, passage, number, idf, basis)
         yield from _row_batches(total)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,24 +200,21 @@ def _rows(table: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
 
 
 def _latent_space(docs: DataFrame, items: Items, idf: np.ndarray, steps: int, dimensions: int) -> np.ndarray:
-    """Weights that take word counts to the latent space, by a randomised SVD of all items and passages."""
-    rng = np.random.default_rng(7)
-    own = np.zeros((len(items.parts), len(idf)), np.float32)
-    for k, part in enumerate(items.parts):
-        np.add.at(own[k], items.numbers(part), 1)
-    own *= idf
-    own /= np.linalg.norm(own, axis=1, keepdims=True) + 1e-9
-
-    def product(basis: np.ndarray) -> np.ndarray:
-        # items weigh as much as the documents together
-        return own.T @ (own @ basis) + _passage_product(docs, items, idf, basis) * (len(own) / max(1, steps / LONG))
-
-    width = min(dimensions + 16, len(idf))
-    basis = np.linalg.qr(product(rng.standard_normal((len(idf), width)).astype(np.float32)))[0]
-    image = product(basis)
-    values, turn = np.linalg.eigh((basis.T @ image + image.T @ basis) / 2)
-    best = np.argsort(values)[::-1][:dimensions]
-    return (idf[:, None] * (basis @ turn[:, best])).astype(np.float32)
+    """Weights that take word counts to the latent space, by a randomised SVD of all items and passages.
+
+    The product with one random basis is enough for it, so the documents are read once (Nyström's form).
+    """
+    basis = np.random.default_rng(7).standard_normal((len(idf), min(dimensions + 16, len(idf))))
+    basis = np.linalg.qr(basis)[0].astype(np.float32)
+    image = np.zeros(basis.shape, np.float32)
+    _add_product(image, np.repeat(np.arange(len(items.parts)), [len(p) for p in items.parts]), items.numbers(np.concatenate(items.parts)), idf, basis)
+    # items weigh as much as the documents together
+    image += _passage_product(docs, items, idf, basis) * (len(items.parts) / max(1, steps / LONG))
+    small = basis.T.astype(np.float64) @ image
+    values, turn = np.linalg.eigh((small + small.T) / 2)
+    used = values > 1e-6 * max(values[-1], 1e-30)
+    best = np.linalg.svd(image @ (turn[:, used] / np.sqrt(values[used])), full_matrices=False)[0][:, :dimensions]
+    return (idf[:, None] * best).astype(np.float32)
 
 
 def common_subsequence(masks: dict[int, int], size: int, words: list[int]) -> int:
@@ -242,9 +244,11 @@ class RareWords:
         self.size = np.array([len(p) for p in items.parts])
         # the last words of a short item are too much of it to confirm the rest
         answered = np.array(items.own_answer) | (self.size >= 4 * ANSWER_WORDS)
+        whole = self.size < WHOLE_BELOW
         self.least = np.array([math.ceil(n * (COVERED_WITH_ANSWER if a else COVERED) - 1e-9) for n, a in zip(self.size.tolist(), answered, strict=True)])
+        self.least = np.where(whole, self.size, self.least)
         self.several = np.minimum(self.least, 2 + self.least // 8)
-        self.slack = self.size // 4
+        self.slack = np.where(whole, 0, self.size // 4)
         self.numbers = np.full((len(self.size), int(self.size.max())), -2, np.int32)
         found = [np.zeros((3, 0), np.int64)]
         for k, part in enumerate(items.parts):
@@ -328,7 +332,7 @@ def _search(docs: DataFrame, items: Items, weights: np.ndarray, rare: RareWords,
                 of_step = np.repeat(np.arange(len(piece)), np.diff(first))
                 best: dict[tuple[int, int], tuple[float, float, bool]] = {}
                 seen = set()
-                for size, chosen in ((SHORT, np.flatnonzero(lengths <= SHORT * STEP)), (LONG, np.flatnonzero(lengths > SHORT * STEP))):
+                for size, chosen in ((SHORT, np.flatnonzero((lengths >= WHOLE_BELOW) & (lengths <= SHORT * STEP))), (LONG, np.flatnonzero(lengths > SHORT * STEP))):
                     if not len(chosen) or not len(sums):
                         continue
                     passage = sums.copy()
@@ -381,7 +385,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Pairs of a document and a benchmark item found in it: id, item id, covered, cosine and answered.
 
     covered is the share of the item (of its best part, if it is long) in the common subsequence. Items of
-    LEAST_WORDS words or more are found at any cosine if enough of their words stand close together. Texts
+    WHOLE_BELOW words or more are found at any cosine if enough of their words stand close together, those of three or four if
+    all words stand in a row; shorter ones match nothing. Texts
     that are null or have no words match nothing, and an empty benchmark gives an empty result. Repeated
     rows of either table give one pair. A null id is an id like others; other columns are ignored.
     """
