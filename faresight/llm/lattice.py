@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from faresight.llm.words import PIECE_BYTES, span_hashes
 
 VOCABULARY = "piece_bpe_32k.model"
-LONGEST = 16
-"""Longest piece, in bytes."""
 
 
-def vocabulary_pieces(path: str, longest: int = LONGEST) -> list[bytes]:
+def vocabulary_pieces(path: str) -> list[bytes]:
     """The distinct pieces of a sentencepiece file in lower case with a blank for a word's start, after the 256 bytes."""
     import sentencepiece
 
@@ -32,7 +30,7 @@ def vocabulary_pieces(path: str, longest: int = LONGEST) -> list[bytes]:
     found = dict.fromkeys(bytes([b]) for b in range(256))
     for piece in plain:
         data = piece.replace("▁", " ").encode("utf-8").lower()
-        if len(data) <= longest and b" " not in data[1:]:
+        if b" " not in data[1:]:
             found[data] = None
     return list(found)
 
