@@ -23,14 +23,28 @@ RULES = {
     "duplicate_lines": "2 * n_dup_lines > n_lines",
     "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
     "capitals": "10 * n_capitals > 3 * word_chars",
+    "little_text": "2 * n_words + n_unspaced < 100",
+    "symbols_in_text": "20 * n_symbols > 2 * n_words + n_unspaced",
+    "long_words": "word_chars < 2 * n_words or 2 * word_chars > 15 * (2 * n_words + n_unspaced)",
 }
-"""Rules by name, in the order of their bits, as conditions on the measurements."""
+"""Rules by name, in the order of their bits, as conditions on the measurements.
+
+The last three count two characters of a script written without spaces as a word. On other texts they
+equal few_words, symbols and word_length.
+"""
 
 BASE = ("few_words", "repeated_words")
 
-POLICIES = {"v1": BASE, "v2": tuple(RULES)}
+POLICIES = {
+    "v1": BASE,
+    "v2": (*BASE, "symbols", "duplicate_lines", "word_length", "capitals"),
+    "any_script": ("repeated_words", "duplicate_lines", "capitals", "little_text", "symbols_in_text", "long_words"),
+}
 """Versioned sets of rules; a document is kept if it fails none of them."""
 
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+"
+"""Characters of scripts that put no spaces between words."""
+
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -67,6 +81,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.expr("aggregate(places, struct(0L as total, -3 as last), (a, p) -> struct(a.total + least(3, p - a.last) as total, p as last), a -> a.total)").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.char_length("text") - _chars_without("text", "[A-Z]+")).alias("n_capitals"),
+        (F.char_length("text") - _chars_without("text", UNSPACED)).alias("n_unspaced"),
     ))).alias("measured"))
 
 
