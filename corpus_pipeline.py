@@ -26,8 +26,8 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail a quality rule."""
-    return keep_good(docs)
+    """Drop documents that fail a quality rule; scripts without spaces are judged by their characters. Null and empty texts fail."""
+    return keep_good(docs, policy="any_script")
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
