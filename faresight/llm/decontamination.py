@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,9 @@ ANSWER_WORDS = 5
 LEAST_WORDS, WHOLE_BELOW = 3, 5
 """Items of fewer words than WHOLE_BELOW are found where all their words stand in a row; one or two words tell of no leak and match nothing."""
 
+STEPS_AT_ONCE = 1024
+"""Steps whose words' weights are gathered at a time."""
+
 HITS = 1 << 20
 """Looked-up words held at a time, about."""
 
@@ -65,8 +69,20 @@ class Items:
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each word among the items' words, -1 for others."""
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
+        # the first bits of a hash nearly always tell which of the words it may be
+        place = self.places[hashes >> np.uint64(44)]
+        several = np.flatnonzero(place < 0)
+        place[several] = np.minimum(np.searchsorted(self.words, hashes[several]), len(self.words) - 1)
+        return np.where(self.words[place] == hashes, place, -1)
+
+    @cached_property
+    def places(self) -> np.ndarray:
+        """By the first 20 bits of a hash, the only word that has them (any word if none has), -1 if several have."""
+        first = self.words >> np.uint64(44)
+        out = np.zeros(1 << 20, np.int64)
+        out[first] = np.arange(len(first))
+        out[first[1:][first[1:] == first[:-1]]] = -1
+        return out
 
 
 def _items(table: pa.Table) -> Items:
@@ -92,11 +108,11 @@ def _step_sums(number: np.ndarray, step: np.ndarray, steps: int, weights: np.nda
     number, step = number[known], step[known]
     out = np.zeros((steps, weights.shape[1]), np.float32)
     begin = np.flatnonzero(np.concatenate([[True], step[1:] != step[:-1]])) if len(step) else np.zeros(0, np.int64)
-    # in slices, so that the gathered rows stay small
-    for a in range(0, len(begin), 4096):
+    # in slices, so that the gathered rows stay in the processor's cache
+    for a in range(0, len(begin), STEPS_AT_ONCE):
         low = begin[a]
-        high = begin[a + 4096] if a + 4096 < len(begin) else len(number)
-        out[step[begin[a : a + 4096]]] = np.add.reduceat(weights[number[low:high]], begin[a : a + 4096] - low, axis=0)
+        high = begin[a + STEPS_AT_ONCE] if a + STEPS_AT_ONCE < len(begin) else len(number)
+        out[step[begin[a : a + STEPS_AT_ONCE]]] = np.add.reduceat(weights[number[low:high]], begin[a : a + STEPS_AT_ONCE] - low, axis=0)
     return out
 
 
@@ -121,8 +137,8 @@ def _document_frequencies(docs: DataFrame, items: Items) -> tuple[np.ndarray, in
                 words = split_words(piece.column("text"))
                 step, first = _steps(words)
                 number = items.numbers(words.hash)
-                pairs = np.unique(step[number >= 0] * size + number[number >= 0])
-                total[:size] += np.bincount(pairs % size, minlength=size)
+                pairs = np.sort(step[number >= 0] * size + number[number >= 0])
+                total[:size] += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % size, minlength=size)
                 total[size] += first[-1]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1)), pa.array(total)], ["word", "steps"])
 
@@ -147,13 +163,14 @@ def _add_product(total: np.ndarray, passage: np.ndarray, number: np.ndarray, idf
     passage, number = np.divmod(cell, len(idf))
     value = times * idf[number]
     value = (value / (np.sqrt(np.bincount(passage, value**2))[passage] + 1e-9)).astype(np.float32)
-    # in slices of whole passages, so that the gathered rows stay small
+    # in slices of whole passages, so that the gathered rows stay in the processor's cache
     begin = np.flatnonzero(np.concatenate([[True], passage[1:] != passage[:-1]])) if len(passage) else np.zeros(0, np.int64)
-    for a in range(0, len(begin), 1024):
-        low, high = begin[a], begin[a + 1024] if a + 1024 < len(begin) else len(passage)
+    at_once = STEPS_AT_ONCE // LONG
+    for a in range(0, len(begin), at_once):
+        low, high = begin[a], begin[a + at_once] if a + at_once < len(begin) else len(passage)
         own, weight = number[low:high], value[low:high, None]
-        image = np.add.reduceat(basis[own] * weight, begin[a : a + 1024] - low, axis=0)
-        _add_rows(total, own, np.repeat(image, np.diff(np.append(begin[a : a + 1024], high)), axis=0) * weight)
+        image = np.add.reduceat(basis[own] * weight, begin[a : a + at_once] - low, axis=0)
+        _add_rows(total, own, np.repeat(image, np.diff(np.append(begin[a : a + at_once], high)), axis=0) * weight)
 
 
 def _row_batches(total: np.ndarray) -> Iterator[pa.RecordBatch]:
