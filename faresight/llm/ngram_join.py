@@ -41,6 +41,9 @@ PERCENT = 80
 FREQUENT = 1_000_000
 """Most frequent n-grams whose counts are sent to all tasks, to be looked at last (16 bytes each)."""
 
+TEXT_BYTES = 1 << 19
+"""Text whose n-grams are worked out at a time, so that a worker's arrays stay small."""
+
 NEAR = 2
 """In the first pass, a row is paired with this many rows before it in a column, and with as many at the column's head."""
 
@@ -90,7 +93,7 @@ def frequent_ngrams(docs: DataFrame, n: int = N, most: int = FREQUENT) -> tuple[
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.sort(np.concatenate([ngram_sets(x.column("text"), n)[0] for x in pieces(batch, "text")] or [np.zeros(0, np.uint64)]))
+            found = np.sort(np.concatenate([ngram_sets(x.column("text"), n)[0] for x in pieces(batch, "text", TEXT_BYTES)] or [np.zeros(0, np.uint64)]))
             start = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else np.zeros(0, np.int64)
             times = np.diff(np.append(start, len(found)))
             keep = times > 1
@@ -147,7 +150,7 @@ def signatures(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, times = shared.value
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", TEXT_BYTES):
                 grams, first = ngram_sets(piece.column("text"), n)
                 size = np.diff(first)
                 text = np.repeat(np.arange(len(size)), size)
@@ -262,7 +265,7 @@ def _links(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", TEXT_BYTES):
                 grams, first = ngram_sets(piece.column("text"), n)
                 yield pa.RecordBatch.from_arrays([piece.column("id"), _lists(grams.view(np.int64), first)], ["id", "grams"])
 
