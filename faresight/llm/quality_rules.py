@@ -81,7 +81,8 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.expr("aggregate(places, struct(0L as total, -3 as last), (a, p) -> struct(a.total + least(3, p - a.last) as total, p as last), a -> a.total)").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.char_length("text") - _chars_without("text", "[A-Z]+")).alias("n_capitals"),
-        (F.char_length("text") - _chars_without("text", UNSPACED)).alias("n_unspaced"),
+        # texts of ASCII alone have none
+        F.when(F.octet_length("text") == F.char_length("text"), 0).otherwise(F.char_length("text") - _chars_without("text", UNSPACED)).cast("long").alias("n_unspaced"),
     ))).alias("measured"))
 
 
