@@ -8,6 +8,7 @@ puts the binary pieces of the tokens side by side.
 
 Each different word is encoded once for many blocks of texts. Texts are kept as places in their
 block's list of words meanwhile, and these lists travel whole for each range of hashes, so no row per word is ever shuffled.
+A list is one sorted text on its way out and compressed token numbers on its way back, which takes far less room than an array of words.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import json
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +127,11 @@ def _side_by_side(entries: pa.LargeBinaryArray, ends: np.ndarray) -> pa.LargeBin
     return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(upto[ends]), entries.buffers()[2]])
 
 
+def _runs(ids: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """Runs of 32-bit ids as one entry each; ends begins with 0."""
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(4 * ends.astype(np.int64)), pa.py_buffer(ids)])
+
+
 def pattern_words(texts: pa.Array) -> Words:
     """Every text cut at places where a match of the pattern ends for certain.
 
@@ -147,11 +154,32 @@ def pattern_words(texts: pa.Array) -> Words:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    return pa.compress(numbers.astype(np.int32).tobytes(), "zstd", asbytes=True)
+    """32-bit numbers compressed, with their lowest bytes first, then all the second ones and so on."""
+    return pa.compress(np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, 4 * size, "zstd", asbytes=True), np.int32)
+    planes = np.frombuffer(pa.decompress(data, 4 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
+
+
+def separator(words: str) -> str:
+    """A text that does not occur in words, and that can be told from them wherever it stands between two."""
+    return next(s for s in ("\x01" * k + "\x02" for k in count()) if s not in words)
+
+
+def by_frequency(counts: np.ndarray) -> np.ndarray:
+    """Places of words in the order of their numbers: frequent words get small numbers, which take less room."""
+    return np.argsort(-counts, kind="stable")
+
+
+def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress lists of tokens, written as in WordEncoder with BREAK after each word."""
+    for batch in batches:
+        symbols = [np.frombuffer(t.encode("utf-16-le"), "<u2") for t in batch.column("tokens").to_pylist()]
+        columns = [batch.column(c) for c in ("part", "own_block", "own_seal")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array([pa.compress(s.tobytes(), "zstd", asbytes=True) for s in symbols], pa.binary()), pa.array(map(len, symbols), pa.int64())],
+                                         ["part", "own_block", "own_seal", "tokens", "n_symbols"])
 
 
 def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
@@ -178,41 +206,48 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     continue
                 words = pattern_words(piece.column("text"))
                 hashes, where, inverse = distinct(words.hash)
-                common = np.argsort(-np.bincount(inverse, minlength=len(where)), kind="stable")  # frequent words get small numbers, which take less room
-                part = (hashes[common] % np.uint64(ranges)).astype(np.int64)
+                part = (hashes % np.uint64(ranges)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
-                seal = zlib.crc32(hashes[common][order].tobytes())
+                seal = zlib.crc32(hashes[order].tobytes())
                 if ask:
-                    data, at = words.data.tobytes(), where[common][order]
-                    own = pa.array([data[s:e] for s, e in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)], pa.binary()).cast(pa.string())
+                    data, at = words.data.tobytes(), where[order]
+                    own = [data[s:e].decode() for s, e in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)]
                     parts, first = np.unique(part[order], return_index=True)
-                    lists = pa.ListArray.from_arrays(pa.array([*first, len(own)], pa.int32()), own)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(parts), block)), pa.array(np.full(len(parts), seal)), pa.array(parts + ranges * (block >> 41)), lists], ["block", "seal", "part", "words"])
+                    bounds = [*first.tolist(), len(own)]
+                    lists = [own[s:e] for s, e in zip(bounds, bounds[1:], strict=False)]
+                    between = [separator("".join(own)) for own in lists]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(parts), block)), pa.array(np.full(len(parts), seal)), pa.array(parts + ranges * (block >> 41)),
+                                                      pa.array([b.join(own) for b, own in zip(between, lists, strict=True)], pa.string()), pa.array(between, pa.string())], ["block", "seal", "part", "words", "between"])
                 else:
+                    counts = np.bincount(inverse, minlength=len(where))[order]
                     number = np.empty(len(where), np.int32)
-                    number[common] = np.arange(len(where))
-                    places = pa.array([packed(number[inverse[s:e]]) for s, e in zip(words.first, words.first[1:], strict=False)])
+                    number[order[by_frequency(counts)]] = np.arange(len(where))
+                    places = pa.array([packed(number[inverse[s:e]]) for s, e in zip(words.first, words.first[1:], strict=False)], pa.binary())
                     yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(np.full(len(piece), block)), pa.array(np.full(len(piece), seal)), places, pa.array(words.counts),
-                                                      pa.array([packed(order)] + [None] * (len(piece) - 1), pa.binary()), pa.array([len(order)] * len(piece))],
-                                                     ["id", "block", "seal", "places", "n_words", "word_order", "n_own"])
+                                                      pa.array([packed(counts)] + [None] * (len(piece) - 1), pa.binary()), pa.array([len(order)] * len(piece))],
+                                                     ["id", "block", "seal", "places", "n_words", "own_counts", "n_own"])
                 del words, hashes, where, inverse
                 pa.default_memory_pool().release_unused()
                 block += 1
 
-    asked = docs.mapInArrow(partial(blocks, ask=True), "block long, seal long, part long, words array<string>").repartition("part")
-    placed = docs.mapInArrow(partial(blocks, ask=False), f"id {id_type}, block long, seal long, places binary, n_words long, word_order binary, n_own long")
+    asked = docs.mapInArrow(partial(blocks, ask=True), "block long, seal long, part long, words string, between string").repartition("part")
+    placed = docs.mapInArrow(partial(blocks, ask=False), f"id {id_type}, block long, seal long, places binary, n_words long, own_counts binary, n_own long")
     # a range of hashes holds words of at most 512 tasks; all that is grouped here lies in one task already
-    each = asked.select("part", "block", "seal", F.posexplode("words").alias("place", "word")).groupBy("part", "word").agg(F.collect_list(F.struct("block", "seal", "place")).alias("at"))
+    each = asked.select("part", "block", "seal", F.posexplode(F.split("words", F.col("between"))).alias("place", "word")).groupBy("part", "word").agg(F.collect_list(F.struct("block", "seal", "place")).alias("at"))
     tokens = each.select("part", "at", encoder.encode(F.col("word")).alias("tokens")).select("part", "tokens", F.inline("at"))
     coded = tokens.groupBy("part", F.col("block").alias("own_block"), F.col("seal").alias("own_seal")).agg(F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"].alias("tokens"))
+    coded = coded.withColumn("tokens", F.concat(F.array_join("tokens", BREAK), F.lit(BREAK)))
+    coded = coded.mapInArrow(shrink, "part long, own_block long, own_seal long, tokens binary, n_symbols long")
 
     def put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
         if len(pc.unique(pa.chunked_array([*texts["seal"].chunks, *words["own_seal"].chunks]))) != 1:
             raise ValueError("the documents did not come in the same order when read again; store them first")
-        tokens = words.sort_by("part")["tokens"].combine_chunks().flatten().to_pylist()
-        order = next(unpacked(o, n) for o, n in zip(texts["word_order"].to_pylist(), texts["n_own"].to_pylist(), strict=True) if o is not None)
-        numbers = pa.array([(np.frombuffer(t.encode("utf-16-le"), "<u2").astype("<u4") - FIRST).tobytes() for t in tokens], pa.large_binary())
-        numbers = numbers.take(pa.array(np.argsort(order)))
+        words = words.sort_by("part")
+        symbols = np.concatenate([np.zeros(0, "<u2"), *(np.frombuffer(pa.decompress(t, 2 * n, "zstd", asbytes=True), "<u2") for t, n in zip(words["tokens"].to_pylist(), words["n_symbols"].to_pylist(), strict=True))])
+        ends = np.flatnonzero(symbols == ord(BREAK))
+        numbers = _runs(symbols[symbols != ord(BREAK)].astype("<u4") - FIRST, np.concatenate([[0], ends - np.arange(len(ends))]))
+        counts = next(unpacked(c, n) for c, n in zip(texts["own_counts"].to_pylist(), texts["n_own"].to_pylist(), strict=True) if c is not None)
+        numbers = numbers.take(pa.array(by_frequency(counts)))
         n_words = np.asarray(texts["n_words"])
         places = np.concatenate([unpacked(p, n) for p, n in zip(texts["places"].to_pylist(), n_words.tolist(), strict=True)])
         ids = _side_by_side(numbers.take(pa.array(places)), np.concatenate([[0], np.cumsum(n_words)]))

@@ -10,7 +10,7 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from faresight.llm.byte_bpe import code_digests, encode_texts, read_ranks
+from faresight.llm.byte_bpe import code_digests, encode_texts, packed, read_ranks, separator, unpacked
 from faresight.llm.token_alignment import align_tokens, byte_of_letter
 from tests.llm.texts import ODD, documents, empty, sentence
 
@@ -84,6 +84,21 @@ def test_byte_level_ids_equal_the_library_and_decode_to_the_text(spark):
     assert encode_texts(empty(spark)).count() == 0
 
 
+def test_lists_of_words_and_places_take_little_room():
+    places = np.random.default_rng(1).integers(0, 40_000, 20_000)
+    data = packed(places)
+    assert len(data) < 2.1 * len(places) and unpacked(data, len(places)).tolist() == places.tolist()
+    assert unpacked(packed(places[:0]), 0).tolist() == []
+    for words in (["a", " b"], ["a\x02", "\x02b", "\x01"], ["\x01\x02", "\x02", "c\x01", "\x01\x01"]):
+        between = separator("".join(words))
+        assert between.join(words).split(between) == words
+
+
+def test_control_characters_stay_within_their_words(spark):
+    texts = ["a\x02 b\x02 \x01\x02 c\x01 \x02", "\x01\x01\x02 \x01 a", "\ue000 a \ue000"]  # made up for this test
+    assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in encode_texts(documents(spark, texts)).collect()} == dict(enumerate(texts))
+
+
 def test_tables_without_a_word(spark):
     nothing = documents(spark, [None, ""])
     assert sorted(tuple(r) for r in code_digests(encode_texts(nothing)).collect()) == [(k, 0, hashlib.sha256().hexdigest(), hashlib.sha256().hexdigest()) for k in (0, 1)]
