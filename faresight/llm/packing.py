@@ -23,6 +23,9 @@ from faresight.llm.words import WordCache, pieces, split_words
 VOCABULARY = "word_bpe_49k.json"
 MAX_TOKENS = 4096
 END = 2
+TEXT_BYTES = 1 << 20
+"""Bytes of text packed at a time, and WORDS words encoded at a time; both bound a worker's memory."""
+WORDS = 4096
 
 
 class WordIds:
@@ -40,7 +43,9 @@ class WordIds:
         if not words:
             self.ids = np.zeros(0, np.uint32)
             return np.zeros((0, 2), np.int64)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)]
+        found = []
+        for k in range(0, len(words), WORDS):  # the tokenizer's own records of a word are far larger than its ids
+            found += [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words[k : k + WORDS]], add_special_tokens=False)]
         size = np.fromiter(map(len, found), np.int64, len(found))
         begin = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, np.fromiter((k for ids in found for k in ids), np.uint32, int(size.sum()))])
@@ -92,7 +97,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabu
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(spec.value)
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", TEXT_BYTES):
                 ids, first = encode(piece.column("text"), end)
                 tokens = np.diff(first)
                 doc, start, length = binary_cuts(tokens, most)

@@ -3,10 +3,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from faresight.llm.packing import pack, piece_digests
+from faresight.llm.packing import VOCABULARY, WordIds, pack, piece_digests
 from faresight.llm.token_counts import count_tokens
+from faresight.llm.tokenizer_files import read_tokenizer, tokenizer_path
 from tests.llm.texts import ODD, documents, empty, sentence
 
 SPECIAL = ["The QUICK<|endoftext|>brown  fox's <|startoftext|> <|EndOfText|>", "́abc ّ a\tb\rc\x0bd\x0ce"]
@@ -36,3 +38,18 @@ def test_packed_pieces_give_every_document_back(spark):
         assert {r["doc_tokens"] for r in own} == {len(ids) + 1}
     assert piece_digests(pack(documents(spark, ["a"]))).first()["ids_crc32"] == zlib.crc32(np.array([*library_ids(["a"])[0], 2][:2], "<u4").tobytes())
     assert pack(empty(spark)).count() == 0
+
+
+def test_words_are_encoded_in_small_groups():
+    encoder, sizes = WordIds(read_tokenizer(tokenizer_path(VOCABULARY))), []
+    library = encoder.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return library.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Counting()
+    text = " ".join(f"w{k}" for k in range(10_000))
+    assert encoder(pa.array([text]), 2)[0].tolist() == [*library_ids([text])[0], 2]
+    assert sum(sizes) == 10_000 and max(sizes) <= 4096
